@@ -21,6 +21,7 @@ REPORTS = {
     "idle_specialties_except": claims.idle_specialties_except,
     "opioid_share_all": claims.opioid_share_all,
     "opioid_share_active": claims.opioid_share_active,
+    "long_acting_opioid_share": claims.long_acting_opioid_share,
     "idle_provider_count": claims.idle_provider_count,
     "costliest_generic": claims.costliest_generic,
     "costliest_generic_per_day": claims.costliest_generic_per_day,
@@ -97,6 +98,7 @@ REFERENCE_SQL = {
     "idle_specialties_except": claims.IDLE_SPECIALTIES_EXCEPT_SQL,
     "opioid_share_all": claims.OPIOID_SHARE_ALL_SQL,
     "opioid_share_active": claims.OPIOID_SHARE_ACTIVE_SQL,
+    "long_acting_opioid_share": claims.LONG_ACTING_OPIOID_SHARE_SQL,
     "idle_provider_count": claims.IDLE_PROVIDER_COUNT_SQL,
     "costliest_generic": claims.COSTLIEST_GENERIC_SQL,
     "costliest_generic_per_day": claims.COSTLIEST_GENERIC_PER_DAY_SQL,

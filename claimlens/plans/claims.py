@@ -257,6 +257,41 @@ GROUP BY p.specialty_description
 """
 
 
+def long_acting_opioid_share(spark: SparkSession, source: Source) -> DataFrame:
+    """Per specialty with opioid claims: opioid claims, the part on
+    long-acting opioids, and its exactly rounded percentage.
+
+    Each opioid listing of a drug name counts, as in the other opioid
+    reports; unlisted providers form the NULL specialty.
+    """
+    t = resolve(spark, source)
+    opioid = provider_claims(t.prescription, t.drug, unknown_drugs="drop").where(F.col("opioid_pairs") > 0)
+    per_specialty = (
+        opioid.join(providers(t.prescriber, SPECIALTY), "npi", "left")
+        .groupBy(SPECIALTY)
+        .agg(
+            F.sum("opioid_claims").cast("bigint").alias("opioid_claims"),
+            F.coalesce(F.sum("long_acting_claims"), F.lit(0)).cast("bigint").alias("long_acting_claims"),
+        )
+    )
+    return per_specialty.withColumn("long_acting_perc", rounded_percent("long_acting_claims", "opioid_claims"))
+
+
+_LONG_ACTING_SUM = "SUM(CASE WHEN d.long_acting_opioid_drug_flag = 'Y' THEN r.total_claim_count ELSE 0 END)"
+
+LONG_ACTING_OPIOID_SHARE_SQL = f"""
+SELECT p.specialty_description,
+       CAST(SUM(r.total_claim_count) AS BIGINT) AS opioid_claims,
+       CAST({_LONG_ACTING_SUM} AS BIGINT) AS long_acting_claims,
+       {rounded_percent_sql(_LONG_ACTING_SUM, "SUM(r.total_claim_count)")} AS long_acting_perc
+FROM prescription r
+JOIN drug d ON d.drug_name = r.drug_name
+LEFT JOIN prescriber p ON p.npi = r.npi
+WHERE d.opioid_drug_flag = 'Y'
+GROUP BY p.specialty_description
+"""
+
+
 def idle_provider_count(spark: SparkSession, source: Source) -> DataFrame:
     """How many listed provider numbers never appear in ``prescription``."""
     t = resolve(spark, source)

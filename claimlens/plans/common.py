@@ -31,6 +31,7 @@ CITY = "nppes_provider_city"
 FIRST = "nppes_provider_first_name"
 LAST = "nppes_provider_last_org_name"
 OPIOID = "opioid_drug_flag"
+LONG_ACTING = "long_acting_opioid_drug_flag"
 
 # The four largest Tennessee cities, the default segment list of the city reports.
 LARGE_CITIES = ("NASHVILLE", "MEMPHIS", "KNOXVILLE", "CHATTANOOGA")
@@ -44,14 +45,17 @@ OPIOID_LABELS = ("Hydrocodone", "Oxycodone", "Oxymorphone", "Morphine", "Codeine
 
 
 def listing_counts(drug: DataFrame) -> DataFrame:
-    """Per drug name: how many catalogue rows list it, and how many of those
-    are flagged as opioid (``opioid_drug_flag`` exactly ``'Y'``)."""
+    """Per drug name: how many catalogue rows list it, how many of those are
+    flagged as opioid (``opioid_drug_flag`` exactly ``'Y'``), and how many
+    as a long-acting opioid (both opioid flags ``'Y'``)."""
+    long_acting = flag_is(OPIOID) & flag_is(LONG_ACTING)
     return (
         drug.where(F.col("drug_name").isNotNull())
         .groupBy("drug_name")
         .agg(
             F.count(F.lit(1)).alias("listings"),
             F.sum(F.when(flag_is(OPIOID), F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias("opioid_listings"),
+            F.sum(F.when(long_acting, F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias("long_acting_listings"),
         )
     )
 
@@ -70,7 +74,8 @@ def provider_claims(
     With ``drug``, each fact row is paired with every catalogue row of its
     name, and also: ``pairs``; ``paired_claims``, the claim sum over pairs;
     ``opioid_pairs``; ``opioid_claims``, the claim sum over opioid pairs
-    (NULL when there are none).  ``unknown_drugs='keep'`` pairs a name missing
+    (NULL when there are none); ``long_acting_claims`` likewise over
+    long-acting opioid pairs.  ``unknown_drugs='keep'`` pairs a name missing
     from the catalogue once, as a non-opioid (a left join); ``'drop'`` drops
     it (an inner join), and a provider left with no pairs has no row.
     """
@@ -92,6 +97,7 @@ def provider_claims(
             *columns,
             F.coalesce(F.col("listings"), F.lit(1)).alias("listings"),
             F.coalesce(F.col("opioid_listings"), F.lit(0)).alias("opioid_listings"),
+            F.coalesce(F.col("long_acting_listings"), F.lit(0)).alias("long_acting_listings"),
         )
     else:
         paired = facts.join(counts, "drug_name", "inner")
@@ -102,6 +108,9 @@ def provider_claims(
         F.sum(claims * F.col("listings")).alias("paired_claims"),
         F.sum("opioid_listings").alias("opioid_pairs"),
         F.sum(F.when(F.col("opioid_listings") > 0, claims * F.col("opioid_listings"))).alias("opioid_claims"),
+        F.sum(F.when(F.col("long_acting_listings") > 0, claims * F.col("long_acting_listings"))).alias(
+            "long_acting_claims"
+        ),
     )
 
 

@@ -107,6 +107,18 @@ class Tables:
             self._cache[name] = conform(self._reader(name), name)
         return self._cache[name]
 
+    def replacing(self, name: str, frame: DataFrame) -> "Tables":
+        """The same tables with ``name`` replaced by ``frame``.
+
+        For example ``t.replacing("drug", deduplicated_drugs(t.drug))`` runs
+        any report on a catalogue that lists each drug name once, so a claim
+        counts once instead of once per listing.
+        """
+        if name not in SCHEMAS:
+            raise KeyError(f"no table {name!r}")
+        reader = self._reader
+        return Tables(self.spark, lambda n: frame if n == name else reader(n), f"{self._label}+{name}")
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
@@ -122,7 +134,3 @@ def resolve(spark: SparkSession, source: "Tables | str") -> Tables:
         return source
     return Tables.from_path(spark, str(source))
 
-
-def empty_like(spark: SparkSession, name: str) -> DataFrame:
-    """An empty DataFrame with the declared schema of table ``name``."""
-    return spark.createDataFrame([], SCHEMAS[name])

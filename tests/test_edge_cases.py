@@ -57,6 +57,8 @@ def test_duplicate_listing_counts_twice_and_dedupe_once(spark):
     assert rows(claims.top_opioid_specialty(spark, t)) == [("Pain Management", 20)]
     deduped = rows(deduplicated_drugs(t.drug))
     assert deduped == [("PAINX", "A", "Y", "N", "N", "N")]
+    once = t.replacing("drug", deduplicated_drugs(t.drug))
+    assert rows(claims.top_opioid_specialty(spark, once)) == [("Pain Management", 10)]
 
 
 def test_unknown_drug_counts_in_all_share_only(spark):
