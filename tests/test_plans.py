@@ -81,3 +81,28 @@ def test_ordered_reports_keep_their_order(spark, data_root, name):
         assert _is_sorted(amounts, reverse=True)
     else:
         pytest.fail(f"no order check for {name}")
+
+
+def final_plan_text(df) -> str:
+    """The adaptive plan as finally executed, without the initial plan."""
+    df.collect()
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain()
+    return buffer.getvalue().split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        segments.top_providers_by_city_union,
+        outliers.opioid_outliers_join,
+        outliers.provider_opioid_rates,
+        outliers.above_average_specialties,
+    ],
+)
+def test_branches_share_one_fact_scan(spark, small_dir, report):
+    text = final_plan_text(report(spark, small_dir))
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line and "prescription.parquet" in line]
+    assert len(scans) == 1, text
+    assert "Reused" in text
