@@ -55,6 +55,7 @@ REPORTS = {
     "top_providers_by_city": segments.top_providers_by_city,
     "top_providers_by_city_union": segments.top_providers_by_city_union,
     "top_providers_per_specialty": segments.top_providers_per_specialty,
+    "antipsychotic_top_providers": segments.antipsychotic_top_providers,
     "specialty_claims": subtotals.specialty_claims,
     "specialty_total_union": subtotals.specialty_total_union,
     "specialty_total_sets": subtotals.specialty_total_sets,
@@ -63,6 +64,7 @@ REPORTS = {
     "rollup_flag_specialty": subtotals.rollup_flag_specialty,
     "cube_flag_specialty": subtotals.cube_flag_specialty,
     "opioid_claims_long": subtotals.opioid_claims_long,
+    "opioid_cost_per_claim_by_city": subtotals.opioid_cost_per_claim_by_city,
     "opioid_pivot": subtotals.opioid_pivot,
     "opioid_pivot_by_generic": subtotals.opioid_pivot_by_generic,
     "opioid_outliers_join": outliers.opioid_outliers_join,
@@ -133,6 +135,7 @@ REFERENCE_SQL = {
     "top_providers_by_city": segments.TOP_PROVIDERS_BY_CITY_SQL,
     "top_providers_by_city_union": segments.TOP_PROVIDERS_BY_CITY_UNION_SQL,
     "top_providers_per_specialty": segments.TOP_PROVIDERS_PER_SPECIALTY_SQL,
+    "antipsychotic_top_providers": segments.ANTIPSYCHOTIC_TOP_PROVIDERS_SQL,
     "specialty_claims": subtotals.SPECIALTY_CLAIMS_SQL,
     "specialty_total_union": subtotals.SPECIALTY_TOTAL_UNION_SQL,
     "specialty_total_sets": subtotals.SPECIALTY_TOTAL_SETS_SQL,
@@ -141,6 +144,7 @@ REFERENCE_SQL = {
     "rollup_flag_specialty": subtotals.ROLLUP_FLAG_SPECIALTY_SQL,
     "cube_flag_specialty": subtotals.CUBE_FLAG_SPECIALTY_SQL,
     "opioid_claims_long": subtotals.OPIOID_CLAIMS_LONG_SQL,
+    "opioid_cost_per_claim_by_city": subtotals.OPIOID_COST_PER_CLAIM_BY_CITY_SQL,
     "opioid_pivot": subtotals.OPIOID_PIVOT_SQL,
     "opioid_pivot_by_generic": subtotals.OPIOID_PIVOT_BY_GENERIC_SQL,
     "opioid_outliers_join": outliers.OPIOID_OUTLIERS_JOIN_SQL,
