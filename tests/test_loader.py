@@ -9,9 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from claimlens import REPORTS
 from claimlens.sources.loader import LOAD_AND_VALIDATE_TABLES_SQL, load_and_validate_tables
 from claimlens.sources.schemas import TABLE_NAMES
-from claimlens.sources.tables import SchemaMismatch
+from claimlens.sources.tables import SchemaMismatch, Tables
 from compare import duck_connection, duck_rows, same_rows
 
 
@@ -23,6 +24,9 @@ def test_load_report_and_tables(spark, data_root):
     assert ok, why
     for name in TABLE_NAMES:
         assert spark.table(f"claims_load_test.{name}").count() == spark.read.parquet(f"{source}/{name}.parquet").count()
+    from_catalog = REPORTS["opioid_share_all"](spark, Tables.from_catalog(spark, "claims_load_test")).collect()
+    from_files = REPORTS["opioid_share_all"](spark, source).collect()
+    assert sorted(map(tuple, from_catalog), key=repr) == sorted(map(tuple, from_files), key=repr)
 
 
 def _copy_tables(data_root: str) -> str:
