@@ -9,7 +9,7 @@ import io
 import pytest
 
 from claimlens import REPORTS
-from claimlens.plans import catalogue, claims, outliers, segments
+from claimlens.plans import catalogue, claims, outliers, segments, subtotals
 
 
 def plan_text(df) -> str:
@@ -106,3 +106,32 @@ def test_branches_share_one_fact_scan(spark, small_dir, report):
     scans = [line for line in text.splitlines() if "FileScan parquet" in line and "prescription.parquet" in line]
     assert len(scans) == 1, text
     assert "Reused" in text
+
+
+@pytest.mark.parametrize(
+    "report",
+    [subtotals.specialty_flag_sets, subtotals.specialty_claims, subtotals.opioid_claims_long, segments.top_providers_nashville],
+)
+def test_segment_filters_prune_the_fact_scan_at_scale(spark, small_dir, report):
+    # On large inputs no side is broadcast and the fact scan passes Spark's
+    # size threshold for runtime filters; both are scaled down to this data.
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1",
+    }
+    previous = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        buffer = io.StringIO()
+        with contextlib.redirect_stdout(buffer):
+            report(spark, small_dir).explain()
+        assert "might_contain" in buffer.getvalue()
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
