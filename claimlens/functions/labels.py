@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -48,3 +48,8 @@ def flag_is(column: Column | str, value: str = "Y") -> Column:
     """Exact flag test that treats NULL as false."""
     col = F.col(column) if isinstance(column, str) else column
     return F.coalesce(col == F.lit(value), F.lit(False))
+
+
+def classify(df: DataFrame, rules: Sequence[tuple[Column, str]], default: str | None, name: str) -> DataFrame:
+    """Append column ``name``: the label of the first rule that holds, else ``default``."""
+    return df.withColumn(name, first_match(rules, default))

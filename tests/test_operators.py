@@ -6,7 +6,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from claimlens.operators.gaps import fill_grid, missing_members, with_each_value
+from claimlens.functions.labels import classify
+from claimlens.operators.gaps import dense_grid, fill_grid, missing_members, with_each_value
 from claimlens.operators.outliers import above_average, above_mean_of_groups, peer_outliers
 from claimlens.operators.profiling import dedupe_catalog, key_duplication, row_repeats, table_profile
 from claimlens.operators.ranking import by, common_top_k, top_k, top_k_per_group
@@ -124,3 +125,15 @@ def test_frequent_values_are_exact_above_the_share(spark):
     got = dict(tuple(r) for r in frequent_values(df, "k", 0.15, "n").collect())
     counts = Counter(values)
     assert got == {k: n for k, n in counts.items() if n >= 15}
+
+
+def test_dense_grid_and_classify(spark):
+    providers = spark.createDataFrame([(1,), (2,)], "npi long")
+    drugs = spark.createDataFrame([("A",), ("B",), ("A",)], "drug string")
+    facts = spark.createDataFrame([(1, "A", 5), (1, "A", 7), (2, "C", 9)], "npi long, drug string, n long")
+    grid = dense_grid(providers, drugs, facts, ["npi", "drug"], "n", 0)
+    assert rows(grid) == expect(
+        [(1, "A", 5), (1, "A", 7), (1, "A", 5), (1, "A", 7), (1, "B", 0), (2, "A", 0), (2, "A", 0), (2, "B", 0)]
+    )
+    labelled = classify(facts, [(F.col("n") > 8, "high"), (F.col("n") > 6, "mid")], "low", "level")
+    assert rows(labelled.select("n", "level")) == expect([(5, "low"), (7, "mid"), (9, "high")])
