@@ -7,6 +7,8 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from claimlens import REPORTS
 from claimlens.plans import catalogue, claims, outliers, segments, subtotals
@@ -135,3 +137,36 @@ def test_segment_filters_prune_the_fact_scan_at_scale(spark, small_dir, report):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def window_bracket_groups(line: str) -> int:
+    """Top-level ``[...]`` groups after ``Window``: three when the window is
+    partitioned (expressions, partition keys, order), two when it is not."""
+    text = line[line.index("Window [") + len("Window ") :]
+    groups, depth = 0, 0
+    for char in text:
+        if char == "[":
+            depth += 1
+            if depth == 1:
+                groups += 1
+        elif char == "]":
+            depth -= 1
+    return groups
+
+
+def test_window_check_sees_an_unpartitioned_window(spark):
+    df = spark.range(5).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain()
+    lines = [line for line in buffer.getvalue().splitlines() if "Window [" in line]
+    assert lines and all(window_bracket_groups(line) == 2 for line in lines)
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_no_window_without_partitioning(spark, small_dir, name):
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        REPORTS[name](spark, small_dir).explain()
+    windows = [line for line in buffer.getvalue().splitlines() if " Window [" in line]
+    assert all(window_bracket_groups(line) == 3 for line in windows), f"{name} has a window over all rows"
