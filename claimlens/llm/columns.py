@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: White space between words.
+SPACE = r"[\x20\x09-\x0D]"
 #: A word is a run of characters other than space and the control characters 0x09 to 0x0D.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -16,9 +18,9 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
 
 
-def count_of(text: Column, characters: str) -> Column:
-    """How many characters of a text are among those given."""
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+def word_characters(text: Column) -> Column:
+    """How many characters of a text are in words."""
+    return F.length(text) - F.regexp_count(text, F.lit(SPACE))
 
 
 def using(value: Column, build: Callable[[Column], Column]) -> Column:

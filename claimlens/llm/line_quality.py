@@ -1,8 +1,8 @@
 """Quality rules that judge lines first and documents by what is left.
 
 Every line is tested on its own. A line fails if it is
-- full of symbols: more than one of ``#*$%&|<>`` for every five words,
-- navigation: separators such as ``|`` or bullets stand between its entries,
+- navigation or markup: more than one symbol for every five words, such as the
+  bars and bullets between the entries of a menu,
 - shouted: five words or more without a lower-case letter,
 - boilerplate: a notice about cookies, scripts, rights or subscriptions,
 - unpunctuated: thirty words or more without any sentence punctuation.
@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm.columns import WORD, count_of, using, words
+from claimlens.llm.columns import using, word_characters, words
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = r"[#*$%&|<>]"
+WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+MARKS = "[#*$%&|<>•·»›→]"
 #: Phrases of page notices that are not part of a text.
 BOILERPLATE = (
     r"(?i)\b(all rights reserved|terms of (use|service)|privacy policy|cookie policy|(use|uses|accept) cookies"
@@ -27,23 +29,29 @@ BOILERPLATE = (
 
 
 def _fails(line: Column) -> Column:
-    count = F.size(words(line))
-    return (
-        (5 * count_of(line, SYMBOLS) > count)
-        | (count_of(line, "|•·»›→") * 3 > count)
-        | ((count >= 5) & (F.upper(line) == line) & (F.lower(line) != line))
-        | ((count >= 30) & ~line.rlike(r"[.!?…。！？।؟]"))
-        | ((count <= 30) & line.rlike(BOILERPLATE))
-    )
+    def judged(count: Column) -> Column:
+        return (
+            (5 * F.regexp_count(line, F.lit(MARKS)) > count)
+            | ((count >= 5) & (F.upper(line) == line) & (F.lower(line) != line))
+            | ((count >= 30) & ~line.rlike(r"[.!?…。！？।؟]"))
+            | ((count <= 30) & line.rlike(BOILERPLATE))
+        )
+
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    return using(spaces + 1, judged)
 
 
 def _repeated_words(tokens: Column) -> Column:
     """Words inside five-word windows that occur twice or more, the first occurrence included."""
-    at = F.sequence(F.lit(1), F.size(tokens) - 4)
-    hashes = F.transform(at, lambda i: F.xxhash64(F.slice(tokens, i, 5)))
+    at = F.sequence(F.lit(0), F.size(tokens) - 5)
+
+    def window(i: Column) -> list[Column]:
+        return [F.get(tokens, i + k) for k in range(5)]
+
+    hashes = F.transform(at, lambda i: F.xxhash64(*window(i)))
     # Equal windows sort next to each other; each carries its position behind a tab, which no word contains.
     windows = F.sort_array(
-        F.transform(at, lambda i: F.concat(F.concat_ws(" ", F.slice(tokens, i, 5)), F.lit("\t"), i.cast("string")))
+        F.transform(at, lambda i: F.concat(F.concat_ws(" ", *window(i)), F.lit("\t"), i.cast("string")))
     )
 
     def starts(ordered: Column) -> Column:
@@ -77,26 +85,28 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     fail. Rows are judged one by one: repeated rows give repeated results.
     """
     text = F.coalesce("text", F.lit(""))
-    filled = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    filled = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER))
     measured = docs.select(
         "doc_id",
         F.array_join(F.filter(F.split("text", "\n"), lambda line: ~_fails(line)), "\n").alias("clean_text"),
+        "text",
         using(
             words(F.col("text")),
             lambda tokens: F.struct(
                 F.size(tokens).cast("long").alias("n_words"), _repeated_words(tokens).cast("long").alias("repeated")
             ),
         ).alias("counted"),
-        F.length(F.translate(text, " \t\n\v\f\r", "")).cast("long").alias("word_chars"),
-        count_of(text, SYMBOLS).cast("long").alias("n_symbols"),
+        word_characters(text).cast("long").alias("word_chars"),
+        F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         using(filled, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
     )
-    left = F.length(F.translate(F.coalesce("clean_text", F.lit("")), " \t\n\v\f\r", ""))
+    left = F.when(F.col("unchanged"), F.col("word_chars")).otherwise(word_characters(F.col("clean_text")))
     return (
-        measured.withColumns({"n_words": F.col("counted.n_words"), "n_repeat_words": F.col("counted.repeated")})
+        measured.withColumn("unchanged", F.coalesce(F.col("clean_text") == F.col("text"), F.lit(True)))
+        .withColumns({"n_words": F.col("counted.n_words"), "n_repeat_words": F.col("counted.repeated")})
         .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & (2 * left > F.col("word_chars")))
-        .drop("counted")
+        .drop("counted", "text", "unchanged")
     )
 
 
