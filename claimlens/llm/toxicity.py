@@ -105,7 +105,10 @@ class ToxicityModel:
         if self.network is None:
             return np.zeros(len(texts))
         slope, shift = self.scale
-        return 1 / (1 + np.exp(-np.clip(slope * self.worst([_tokens(text) for text in texts]) + shift, -500, 500)))
+        worst = self.worst([_tokens(text) for text in texts])
+        known = np.isfinite(worst)
+        worst[known] = 1 / (1 + np.exp(-np.clip(slope * worst[known] + shift, -500, 500)))
+        return np.where(known, worst, 0.0)
 
 
 def window_count(words: int) -> int:
