@@ -88,3 +88,15 @@ def exact_mean_above(
     lhs = group_sum.cast(_WHOLE) * total_count.cast(_WHOLE)
     rhs = total_sum.cast(_WHOLE) * group_count.cast(_WHOLE)
     return (group_count > 0) & (total_count > 0) & (lhs > rhs)
+
+
+#: Parts of one in which ``rate_units`` counts.
+RATE_SCALE = 10**10
+
+
+def rate_units(rate: Column) -> Column:
+    """A rate as a whole number of 1 / RATE_SCALE parts, off by half a part at most.
+
+    Sums of such numbers don't depend on the order of the rows.
+    """
+    return F.round(rate * F.lit(float(RATE_SCALE))).cast("decimal(20,0)")

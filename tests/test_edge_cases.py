@@ -269,6 +269,30 @@ def test_outlier_boundary_and_zero_mean(spark):
     ]
 
 
+def test_providers_exactly_on_the_outlier_threshold_are_kept(spark):
+    """Three of six have 50 opioid claims of 110, so the mean is exactly half their rate."""
+    t = make_tables(
+        spark,
+        prescription=[r for n in range(1, 4) for r in (rx(n, "OPI", 50), rx(n, "OTHER", 60))]
+        + [rx(n, "OTHER", 110) for n in range(4, 7)],
+        prescriber=[provider(n, "Pain Management", first=str(n)) for n in range(1, 7)],
+        drug=[drug("OPI", opioid="Y"), drug("OTHER")],
+    )
+    for report in (outliers.opioid_outliers_join, outliers.opioid_outliers_window):
+        assert sorted(r[0] for r in rows(report(spark, t))) == ["1", "2", "3"]
+
+
+def test_counties_with_the_overall_mean_rate_are_not_above_it(spark):
+    """Three and four yearly rows of 5 deaths per 11,000 residents."""
+    t = make_tables(
+        spark,
+        overdose_deaths=[{"fipscounty": c, "year": 2010 + y, "overdose_deaths": 5} for c, n in ((1, 3), (2, 4)) for y in range(n)],
+        population=[{"fipscounty": f"0000{c}", "population": 11_000} for c in (1, 2)],
+        fips_county=[{"fipscounty": f"0000{c}", "county": n, "state": "TN"} for c, n in ((1, "A"), (2, "B"))],
+    )
+    assert rows(geography.high_overdose_rate_counties(spark, t)) == []
+
+
 def test_grid_pairs_each_opioid_listing_and_fills_zero(spark):
     t = make_tables(
         spark,
