@@ -31,7 +31,7 @@ def start_high_volume_alerts(
     checkpoint: str,
     min_claims: int = 3000,
     available_now: bool = True,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the alert query, appending matches as Parquet to ``alerts_path``."""
     stream = read_table_stream(spark, landing, PRESCRIPTION, max_files_per_trigger)

@@ -46,7 +46,7 @@ def start_specialty_claims(
     totals_path: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the running-totals query; returns the running query.
 
