@@ -26,6 +26,8 @@ REPORTS = {
     "costliest_generic": claims.costliest_generic,
     "costliest_generic_per_day": claims.costliest_generic_per_day,
     "generic_cost_report": claims.generic_cost_report,
+    "senior_claim_share": claims.senior_claim_share,
+    "generic_substitution_savings": claims.generic_substitution_savings,
     "drug_types": claims.drug_types,
     "spend_by_drug_type": claims.spend_by_drug_type,
     "drug_name_duplication": claims.drug_name_duplication,
@@ -41,6 +43,7 @@ REPORTS = {
     "state_population": geography.state_population,
     "county_population_share": geography.county_population_share,
     "cbsa_population_report": geography.cbsa_population_report,
+    "cbsa_overdose_rate_by_year": geography.cbsa_overdose_rate_by_year,
     "county_overdose_rate_by_year": geography.county_overdose_rate_by_year,
     "opioid_grid": segments.opioid_grid,
     "opioid_grid_claims": segments.opioid_grid_claims,
@@ -105,6 +108,8 @@ REFERENCE_SQL = {
     "costliest_generic": claims.COSTLIEST_GENERIC_SQL,
     "costliest_generic_per_day": claims.COSTLIEST_GENERIC_PER_DAY_SQL,
     "generic_cost_report": claims.GENERIC_COST_REPORT_SQL,
+    "senior_claim_share": claims.SENIOR_CLAIM_SHARE_SQL,
+    "generic_substitution_savings": claims.GENERIC_SUBSTITUTION_SAVINGS_SQL,
     "drug_types": claims.DRUG_TYPES_SQL,
     "spend_by_drug_type": claims.SPEND_BY_DRUG_TYPE_SQL,
     "drug_name_duplication": claims.DRUG_NAME_DUPLICATION_SQL,
@@ -121,6 +126,7 @@ REFERENCE_SQL = {
     "state_population": geography.STATE_POPULATION_SQL,
     "county_population_share": geography.COUNTY_POPULATION_SHARE_SQL,
     "cbsa_population_report": geography.CBSA_POPULATION_REPORT_SQL,
+    "cbsa_overdose_rate_by_year": geography.CBSA_OVERDOSE_RATE_BY_YEAR_SQL,
     "county_overdose_rate_by_year": geography.COUNTY_OVERDOSE_RATE_BY_YEAR_SQL,
     "opioid_grid": segments.OPIOID_GRID_SQL,
     "opioid_grid_claims": segments.OPIOID_GRID_CLAIMS_SQL,

@@ -522,3 +522,88 @@ LEFT JOIN prescriber p ON p.npi = r.npi
 WHERE r.total_claim_count >= 3000
 """
 
+
+def senior_claim_share(spark: SparkSession, source: Source) -> DataFrame:
+    """Per billed drug name, the percentage of claims for patients 65 and older, as bounds.
+
+    A suppressed count is 0 at least. At most it is the row's claims, or 10 where
+    the flag says that it is below 11. Without suppressed rows both bounds are equal.
+    """
+    t = resolve(spark, source)
+    seniors = F.col("total_claim_count_ge65")
+    most = F.when(F.col("ge65_suppress_flag") == "*", F.least(F.col(CLAIMS), F.lit(10))).otherwise(F.col(CLAIMS))
+    sums = t.prescription.groupBy("drug_name").agg(
+        F.sum(CLAIMS).cast("bigint").alias("total_claims"),
+        F.count_if(seniors.isNull()).alias("suppressed_rows"),
+        F.sum(F.coalesce(seniors, F.lit(0))).alias("_low"),
+        F.sum(F.coalesce(seniors, most)).alias("_high"),
+    )
+    return sums.select(
+        "drug_name",
+        "total_claims",
+        "suppressed_rows",
+        rounded_percent("_low", "total_claims").alias("ge65_perc_low"),
+        rounded_percent("_high", "total_claims").alias("ge65_perc_high"),
+    )
+
+
+SENIOR_CLAIM_SHARE_SQL = f"""
+WITH bounds AS (
+    SELECT drug_name, total_claim_count AS n, total_claim_count_ge65 AS known,
+           CASE WHEN ge65_suppress_flag = '*' THEN least(total_claim_count, 10) ELSE total_claim_count END AS most
+    FROM prescription
+)
+SELECT drug_name, CAST(SUM(n) AS BIGINT) AS total_claims, COUNT(*) - COUNT(known) AS suppressed_rows,
+       {rounded_percent_sql("SUM(COALESCE(known, 0))", "SUM(n)")} AS ge65_perc_low,
+       {rounded_percent_sql("SUM(COALESCE(known, most))", "SUM(n)")} AS ge65_perc_high
+FROM bounds GROUP BY drug_name
+"""
+
+
+def generic_substitution_savings(spark: SparkSession, source: Source) -> DataFrame:
+    """What the brands of each generic drug cost, and what their days would save at the generic's price.
+
+    A drug name belongs to the smallest generic name that the catalogue lists for
+    it, and is the generic version if both are equal. Rows without a cost or
+    without days of supply are left out.
+    """
+    t = resolve(spark, source)
+    priced = t.prescription.where("total_drug_cost IS NOT NULL AND total_day_supply > 0")
+    per_name = priced.groupBy("drug_name").agg(
+        F.sum("total_drug_cost").alias("cost"), F.sum("total_day_supply").alias("days")
+    )
+    listed = t.drug.groupBy("drug_name").agg(F.min("generic_name").alias("generic_name"))
+    generic = F.col("drug_name") == F.col("generic_name")
+    sums = per_name.join(listed, "drug_name").groupBy("generic_name").agg(
+        F.sum(F.when(~generic, F.col("cost"))).cast("decimal(28,2)").alias("brand_cost"),
+        F.sum(F.when(~generic, F.col("days"))).cast("bigint").alias("brand_days"),
+        F.sum(F.when(generic, F.col("cost"))).cast("decimal(28,2)").alias("_cost"),
+        F.sum(F.when(generic, F.col("days"))).cast("bigint").alias("_days"),
+    )
+    saved = F.col("brand_cost") * F.col("_days") - F.col("_cost") * F.col("brand_days")
+    return sums.where("brand_days IS NOT NULL AND _days IS NOT NULL").select(
+        "generic_name",
+        "brand_cost",
+        "brand_days",
+        (F.col("_cost").cast("double") / F.col("_days")).alias("generic_cost_per_day"),
+        rounded_ratio(saved, F.col("_days"), places=2, scale=2).alias("savings"),
+    )
+
+
+GENERIC_SUBSTITUTION_SAVINGS_SQL = f"""
+WITH listed AS (SELECT drug_name, MIN(generic_name) AS generic_name FROM drug GROUP BY drug_name),
+sums AS (
+    SELECT l.generic_name,
+           SUM(r.total_drug_cost) FILTER (WHERE r.drug_name <> l.generic_name) AS bc,
+           SUM(r.total_day_supply) FILTER (WHERE r.drug_name <> l.generic_name) AS bd,
+           SUM(r.total_drug_cost) FILTER (WHERE r.drug_name = l.generic_name) AS gc,
+           SUM(r.total_day_supply) FILTER (WHERE r.drug_name = l.generic_name) AS gd
+    FROM prescription r JOIN listed l ON l.drug_name = r.drug_name
+    WHERE r.total_drug_cost IS NOT NULL AND r.total_day_supply > 0
+    GROUP BY l.generic_name
+)
+SELECT generic_name, CAST(bc AS DECIMAL(28, 2)) AS brand_cost, CAST(bd AS BIGINT) AS brand_days,
+       CAST(gc AS DOUBLE) / gd AS generic_cost_per_day,
+       {rounded_ratio_sql("bc * gd - gc * bd", "gd", 2, 2)} AS savings
+FROM sums WHERE bd IS NOT NULL AND gd IS NOT NULL
+"""
