@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Counts the provider table before its filter, which exceeds the default of 10 MB on large inputs.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1t",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
