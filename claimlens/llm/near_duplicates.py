@@ -5,18 +5,19 @@
 2. Each band of the signature puts the classes into buckets. In a bucket, every
    member is compared with the most central one, the member that meets most
    others over all bands, so a bucket of n members makes n pairs, not n * n.
-3. Each pair is confirmed on the full shingle sets.
-4. The confirmed links are grouped into components.
+3. Each pair is confirmed on the full shingle sets, and the confirmed links are
+   grouped into components. Copies of one text are now together.
+4. Where a bucket still holds several components, members outside its largest one
+   are compared with all members of other components, in blocks of bounded size.
+   Links found there join components.
 
-A link survives step 2 if the two texts meet the same central text or one of
-them is central where they meet. Copies of one text do: the text they derive
-from, or the copy nearest to it, is the central one.
+So all members of a bucket that share no component in the end have been compared.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from claimlens.llm.superminhash import band_keys, signature
 
 #: Above so many numbers a set of doc_ids is joined by shuffling instead of broadcasting.
 BROADCAST_IDS = 2_000_000
+#: Shingles that a block holds on each of its two sides.
+BLOCK_SHINGLES = 1_000_000
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -68,15 +71,19 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(build, "doc_id long, shingles array<long>")
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (u, v) of a class and the most central class of a bucket that both are in."""
-    entries = classes.select("doc_id", F.explode("bands").alias("bucket"))
+def _buckets(classes: DataFrame) -> DataFrame:
+    """(bucket, doc_id, n_shingles, members): the classes in every bucket that holds more than one."""
+    entries = classes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    shared = saved(entries.join(sizes, "bucket"), "near-duplicate-buckets")
-    weights = shared.groupBy("doc_id").agg(F.sum("members").alias("met"))
-    weighted = shared.join(weights, "doc_id")
+    return saved(entries.join(sizes, "bucket"), "near-duplicate-buckets")
+
+
+def _pairs_with_centres(buckets: DataFrame) -> DataFrame:
+    """Pairs (u, v) of a class and the most central class of a bucket that both are in."""
+    weights = buckets.groupBy("doc_id").agg(F.sum("members").alias("met"))
+    weighted = buckets.join(weights, "doc_id")
     centre = weighted.groupBy("bucket").agg(F.max(F.struct("met", (-F.col("doc_id")).alias("minus"))).alias("top"))
-    pairs = shared.join(centre, "bucket").select(F.col("doc_id").alias("u"), (-F.col("top.minus")).alias("v"))
+    pairs = buckets.join(centre, "bucket").select(F.col("doc_id").alias("u"), (-F.col("top.minus")).alias("v"))
     return saved(pairs.where("u <> v").distinct(), "near-duplicate-pairs")
 
 
@@ -86,10 +93,8 @@ def _chosen(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFram
     return docs.join(F.broadcast(ids) if few else ids, "doc_id", how)
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets overlap enough."""
-    ids = saved(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "near-duplicate-ids")
-    sets = saved(_sets(_chosen(docs.select("doc_id", "text"), ids), width), "near-duplicate-sets")
     left = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a"))
     right = sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b"))
     both = F.size(F.array_intersect("a", "b"))
@@ -101,6 +106,74 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> D
     )
 
 
+def _blocks(buckets: DataFrame, linked: DataFrame) -> DataFrame:
+    """(bucket, block, doc_id, component, outside) for buckets that hold several components.
+
+    ``outside`` marks members outside the bucket's largest component. A block is a
+    cell of a grid: a hash deals all members to rows and those outside to columns.
+    A member is in all cells of its row and, if outside, in all of its column, so
+    every member outside meets every other one in some cell.
+    """
+    known = buckets.join(linked, buckets["doc_id"] == linked["id"], "left").select(
+        "bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
+    )
+    parts = known.groupBy("bucket", "component").agg(F.sum("n_shingles").alias("held"))
+    mixed = (
+        parts.groupBy("bucket")
+        .agg(F.count("*").alias("parts"), F.sum("held").alias("held"), F.max(F.struct("held", "component")).alias("main"))
+        .where("parts > 1")
+        .select(
+            "bucket",
+            F.col("main.component").alias("main"),
+            F.ceil(F.col("held") / BLOCK_SHINGLES).alias("rows"),
+            F.ceil((F.col("held") - F.col("main.held")) / BLOCK_SHINGLES).alias("columns"),
+        )
+    )
+    row, column = (F.pmod(F.xxhash64("doc_id", F.lit(side)), F.col(side)) for side in ("rows", "columns"))
+    width = F.col("columns")
+    in_row = F.transform(F.sequence(F.lit(0).cast("long"), width - 1), lambda c: row * width + c)
+    in_column = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1), lambda r: r * width + column)
+    outside = F.col("component") != F.col("main")
+    cells = F.when(outside, F.array_union(in_row, in_column)).otherwise(in_row)
+    return known.join(mixed, "bucket").select(
+        "bucket", F.explode(cells).alias("block"), "doc_id", "component", outside.alias("outside")
+    )
+
+
+def _links_in_block(percent: int) -> Callable[[pa.Table], pa.Table]:
+    def compare(block: pa.Table) -> pa.Table:
+        ids, component = block["doc_id"].to_numpy(), block["component"].to_numpy()
+        shingles = block["shingles"].combine_chunks()
+        sizes = shingles.value_lengths().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        known, codes = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
+        own = np.zeros(len(known), bool)
+        pairs = []
+        for at in np.flatnonzero(block["outside"].to_numpy()):
+            mine = codes[starts[at] : starts[at] + sizes[at]]
+            own[mine] = True
+            both = np.add.reduceat(own[codes], starts, dtype=np.int64)
+            own[mine] = False
+            near = (100 * both >= percent * (sizes + sizes[at] - both)) & (component != component[at])
+            pairs += [(ids[at], other) for other in ids[near]]
+        return pa.table({"u": pa.array([p[0] for p in pairs], pa.int64()), "v": pa.array([p[1] for p in pairs], pa.int64())})
+
+    return compare
+
+
+def _links_between_components(buckets: DataFrame, linked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of one bucket that are in different components so far."""
+    # Half of each hash finds all links and few others, which the full sets then rule out.
+    halves = sets.select("doc_id", F.transform("shingles", lambda x: F.shiftright(x, 32).cast("int")).alias("shingles"))
+    found = (
+        _blocks(buckets, linked)
+        .join(halves, "doc_id")
+        .groupBy("bucket", "block")
+        .applyInArrow(_links_in_block(percent), "u long, v long")
+    )
+    return _confirmed(sets, saved(found.distinct(), "near-duplicate-late-pairs"), percent)
+
+
 def near_duplicates(
     docs: DataFrame, width: int = 5, percent: int = 80, bands: int = 30, rows: int = 5
 ) -> DataFrame:
@@ -119,12 +192,17 @@ def near_duplicates(
     named = signed.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
     first = named.groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
     members = saved(named.select("doc_id", "set_key").join(first, "set_key").drop("set_key"), "near-duplicate-classes")
-    classes = signed.select("doc_id", "bands").join(
+    classes = signed.select("doc_id", "n_shingles", "bands").join(
         members.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi"
     )
-    links = _confirmed(docs, _candidates(classes), width, percent)
-    linked = connected_components(links).withColumnRenamed("id", "class_id")
-    grouped = members.join(linked, "class_id", "left").select(
+    buckets = _buckets(classes)
+    ids = saved(buckets.select("doc_id").distinct(), "near-duplicate-ids")
+    sets = saved(_sets(_chosen(docs.select("doc_id", "text"), ids), width), "near-duplicate-sets")
+    linked = connected_components(_confirmed(sets, _pairs_with_centres(buckets), percent))
+    late = saved(_links_between_components(buckets, linked, sets, percent), "near-duplicate-late-links")
+    if not late.isEmpty():
+        linked = connected_components(linked.select(F.col("id").alias("u"), F.col("component").alias("v")).union(late))
+    grouped = members.join(linked.withColumnRenamed("id", "class_id"), "class_id", "left").select(
         "doc_id", F.coalesce("component", "class_id").alias("component_id")
     )
     component = F.coalesce("component_id", "doc_id")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from claimlens.llm import near_duplicates as module
 from claimlens.llm import recurrent
 from claimlens.llm.decontamination import find_passages, normalised, remove_passages
 from claimlens.llm.language import fit_language_model, identify_languages
@@ -51,27 +52,57 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).repartition(5).cache()
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
+def components_of_all_pairs(texts: dict[int, str | None]) -> tuple[dict[int, int], dict[int, int]]:
+    """Component and number of two-word shingles of every text, by comparing all pairs."""
+
     def shingles(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return {tuple(w[i : i + 2]) for i in range(max(len(w) - 1, 1))} if w else set()
 
-    sets = {r[0]: shingles(r[1]) for r in rows}
+    sets = {i: shingles(text) for i, text in texts.items()}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * max(len(sets[a] | sets[b]), 1)]
     component = {i: i for i in sets}
     changed = True
     while changed:
         changed = False
-        for a in sets:
-            for b in sets:
-                both = len(sets[a] & sets[b])
-                if both and 100 * both >= 80 * len(sets[a] | sets[b]) and component[a] < component[b]:
-                    component[b], changed = component[a], True
+        for a, b in links:
+            if component[a] != component[b]:
+                component[a] = component[b] = min(component[a], component[b])
+                changed = True
+    return component, {i: len(s) for i, s in sets.items()}
+
+
+def test_near_duplicates_match_all_pairs(docs, rows):
+    component, sizes = components_of_all_pairs({r[0]: r[1] for r in rows})
     found = {r["doc_id"]: r for r in near_duplicates(docs, width=2).collect()}
     assert {i: r["component_id"] for i, r in found.items()} == component
-    assert {i: r["n_shingles"] for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
+    assert {i: r["n_shingles"] for i, r in found.items()} == sizes
     assert all(r["kept"] == (i == component[i]) for i, r in found.items())
 
 
+@pytest.mark.parametrize("block", [300, 1_000_000])
+def test_links_apart_from_the_central_copy_are_found(spark, monkeypatch, block):
+    """Pairs of copies that are close to each other and too far from the text that all derive from."""
+    monkeypatch.setattr(module, "BLOCK_SHINGLES", block)
+    rng = random.Random(8)
+    base = words_of(rng, 150)
+    texts = {}
+
+    def changed(words: list[str], count: int) -> list[str]:
+        out = list(words)
+        for at in rng.sample(range(len(out)), count):
+            out[at] = f"new{rng.random()}"
+        return out
+
+    for i in range(0, 120, 3):
+        far = changed(base, 12)
+        texts |= {i: " ".join(changed(base, 3)), i + 1: " ".join(far), i + 2: " ".join(changed(far, 5))}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, width=2).collect()}
+    component, _ = components_of_all_pairs(texts)
+    assert found == component and len(set(component.values())) > 20
+
+
 def test_mix_meets_targets_and_texts_hold_the_taken_words(docs):
     mix = mix_sources(docs)
     again = {tuple(r) for r in mix_sources(docs.repartition(3)).collect()}
