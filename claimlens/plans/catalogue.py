@@ -9,7 +9,7 @@ whose result SQL can state; the tests compare the two.
 
 from __future__ import annotations
 
-from claimlens.plans import claims, geography, outliers, quality, segments, subtotals
+from claimlens.plans import claims, coprescribing, counties, geography, outliers, quality, segments, subtotals
 
 REPORTS = {
     "top_provider": claims.top_provider,
@@ -77,6 +77,9 @@ REPORTS = {
     "above_average_specialties": outliers.above_average_specialties,
     "drug_prescriber_reach": quality.drug_prescriber_reach,
     "prescription_key_duplication": quality.prescription_key_duplication,
+    "drug_coprescribing": coprescribing.drug_coprescribing,
+    "county_opioids_and_overdoses": counties.county_opioids_and_overdoses,
+    "opioid_overdose_correlation": counties.opioid_overdose_correlation,
     "approx_prescribers_per_drug": quality.approx_prescribers_per_drug,
     "approx_provider_claims_quantiles": quality.approx_provider_claims_quantiles,
     "approx_heavy_drugs": quality.approx_heavy_drugs,
@@ -160,4 +163,7 @@ REFERENCE_SQL = {
     "above_average_specialties": outliers.ABOVE_AVERAGE_SPECIALTIES_SQL,
     "drug_prescriber_reach": quality.DRUG_PRESCRIBER_REACH_SQL,
     "prescription_key_duplication": quality.PRESCRIPTION_KEY_DUPLICATION_SQL,
+    "drug_coprescribing": coprescribing.DRUG_COPRESCRIBING_SQL,
+    "county_opioids_and_overdoses": counties.COUNTY_OPIOIDS_AND_OVERDOSES_SQL,
+    "opioid_overdose_correlation": counties.OPIOID_OVERDOSE_CORRELATION_SQL,
 }

@@ -78,6 +78,12 @@ OVERDOSE_DEATHS = _schema(
     ("overdose_deaths", BIGINT),
 )
 
+ZIP_COUNTY = _schema(
+    ("zip5", STRING),
+    ("fipscounty", STRING),
+    ("address_share", T.DecimalType(5, 4)),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "prescription": PRESCRIPTION,
     "prescriber": PRESCRIBER,
@@ -86,6 +92,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "population": POPULATION,
     "cbsa": CBSA,
     "overdose_deaths": OVERDOSE_DEATHS,
+    "zip_county": ZIP_COUNTY,
 }
 
 # Columns that identify a row of each table; a NULL in any of them makes the
@@ -100,4 +107,5 @@ KEY_COLUMNS: dict[str, tuple[str, ...]] = {
     "overdose_deaths": ("fipscounty", "year"),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# The tables that a load brings in.
+TABLE_NAMES: tuple[str, ...] = tuple(KEY_COLUMNS)

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("prescription", "prescriber", "drug", "fips_county", "population", "cbsa", "overdose_deaths")
+TABLES = ("prescription", "prescriber", "drug", "fips_county", "population", "cbsa", "overdose_deaths", "zip_county")
 
 
 def duck_connection(tables_dir: str):

@@ -54,7 +54,7 @@ def make_tables(seed: int) -> str:
             "nppes_provider_gender": _maybe(rng, ["F"] * n_providers, 0.3),
             "nppes_entity_code": ["I"] * n_providers,
             "nppes_provider_city": _maybe(rng, [str(rng.choice(cities)) for _ in npis], 0.1),
-            "nppes_provider_zip5": ["37201"] * n_providers,
+            "nppes_provider_zip5": [f"3720{npi % 5}" for npi in npis],
             "nppes_provider_state": ["TN"] * n_providers,
             "specialty_description": _maybe(rng, [str(rng.choice(specialties)) for _ in npis], 0.1),
             "description_flag": ["S"] * n_providers,
@@ -164,6 +164,17 @@ def make_tables(seed: int) -> str:
         },
         {"fipscounty": integer, "year": integer, "overdose_deaths": bigint},
     )
+    reached = [(f"3720{i}", codes[(2 * i + k) % len(codes)], share) for i in range(4) for k, share in enumerate(("0.2501", "0.7499"))]
+    _write(
+        folder,
+        "zip_county",
+        {
+            "zip5": [z for z, _, _ in reached],
+            "fipscounty": [c for _, c, _ in reached],
+            "address_share": [Decimal(share) for _, _, share in reached],
+        },
+        {"zip5": string, "fipscounty": string, "address_share": pa.decimal128(5, 4)},
+    )
     return folder
 
 
