@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
-#: Benchmark texts in one automaton; larger benchmarks are searched in several passes.
+#: Characters of benchmark text in one automaton; larger benchmarks get several, which every task holds.
 AUTOMATON_CHARACTERS = 20_000_000
 
 
