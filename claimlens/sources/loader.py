@@ -1,7 +1,8 @@
 """Load the seven raw tables under their declared schemas into a catalog.
 
-Each input is checked against its declared schema before any data is read:
-a missing column or a type that cannot be read as declared stops the load.
+Each input is checked against its declared schema before anything is written:
+a missing column or a type that cannot be read as declared stops the load, also
+where only some part files of a table have the fault.
 The rows are then written unchanged to a table of the same name, and a load
 report (rows read, rows with a NULL key column, repeated rows) is computed
 from the written tables and written beside them.
@@ -12,7 +13,10 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.operators.profiling import table_profile
 from claimlens.session import run_folder
@@ -36,6 +40,32 @@ def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(stored, name)
 
 
+def check_part_files(table: DataFrame, name: str) -> None:
+    """Raise SchemaMismatch if a part file lacks a declared column or stores it in an unreadable type.
+
+    A column that a file lacks reads as NULL. So one pass counts each file's values,
+    and only files where a column is empty that has values elsewhere are looked at singly.
+    """
+    columns = [f.name for f in SCHEMAS[name].fields]
+    counted = table.select(*columns, F.col("_metadata.file_path").alias("_file")).groupBy("_file").agg(
+        *(F.count(c).alias(c) for c in columns)
+    )
+    try:
+        folder = run_folder(table.sparkSession, "part-files")
+        counted.write.parquet(folder)
+    except (PySparkException, Py4JJavaError) as err:
+        if "PARQUET_COLUMN_DATA_TYPE_MISMATCH" in str(err):
+            raise SchemaMismatch(f"table {name!r} has a part file with an unreadable column: {err}") from err
+        raise
+    counts = table.sparkSession.read.schema(counted.schema).parquet(folder)
+    totals = counts.agg(*(F.sum(c).alias(c) for c in columns)).first()
+    filled = [c for c in columns if totals[c]]
+    if filled:
+        empty = reduce(Column.__or__, [F.col(c) == 0 for c in filled])
+        for row in counts.where(empty).select("_file").toLocalIterator():
+            conform(table.sparkSession.read.parquet(row["_file"]), name)
+
+
 def load_and_validate_tables(
     spark: SparkSession,
     source_dir: str,
@@ -56,6 +86,7 @@ def load_and_validate_tables(
     for name in TABLE_NAMES:
         try:
             inputs[name] = read_declared(spark, f"{source_dir.rstrip('/')}/{name}.parquet", name)
+            check_part_files(spark.read.schema(SCHEMAS[name]).parquet(f"{source_dir.rstrip('/')}/{name}.parquet"), name)
         except SchemaMismatch as err:
             raise SchemaMismatch(f"load stopped, nothing written: {err}") from err
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{out}/catalog'")

@@ -66,3 +66,24 @@ def test_widening_is_accepted(spark, data_root):
     report = {r[0]: r[1] for r in load_and_validate_tables(spark, folder, out, "claims_load_widen").collect()}
     assert report["population"] == pq.read_table(f"{folder}/population.parquet").num_rows
     assert dict(spark.table("claims_load_widen.population").dtypes)["population"] == "bigint"
+
+
+@pytest.mark.parametrize("fault", ["missing", "type"])
+def test_one_bad_part_file_stops_the_load(spark, data_root, fault):
+    folder = _copy_tables(data_root)
+    table = pq.read_table(f"{data_root}/sf0.001/population.parquet")
+    bad = table.slice(50).drop(["population"])
+    if fault == "type":
+        # Residents stored as text cannot be read as a count.
+        bad = bad.append_column("population", pa.array([str(v) for v in table.slice(50).column("population").to_pylist()]))
+    parts = tempfile.mkdtemp(prefix="parts-", dir="/tmp")
+    pq.write_table(table.slice(0, 50), f"{parts}/part-0.parquet")
+    pq.write_table(bad, f"{parts}/part-1.parquet")
+    shutil.copytree(parts, f"{folder}/mixed/population.parquet")
+    for name in TABLE_NAMES:
+        if name != "population":
+            shutil.copyfile(f"{folder}/{name}.parquet", f"{folder}/mixed/{name}.parquet")
+    out = tempfile.mkdtemp(prefix="load-", dir="/tmp") + "/run"
+    with pytest.raises(SchemaMismatch, match="population"):
+        load_and_validate_tables(spark, f"{folder}/mixed", out, f"claims_load_part_{fault}")
+    assert not spark.catalog.tableExists(f"claims_load_part_{fault}.prescription")
