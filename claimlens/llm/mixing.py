@@ -91,11 +91,17 @@ def _selected(start: Column, end: Column) -> Column:
 
 
 def mix_sources(
-    docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: int = 2, seed: int = 7
+    docs: DataFrame,
+    weights: tuple[int, ...] = WEIGHTS,
+    share: float = 1.5,
+    most: int = 2,
+    seed: int = 7,
+    key: str = "doc_id",
 ) -> DataFrame:
     """How many words of each document a mix takes.
 
-    ``docs`` has doc_id, text and source. Returns one row per document: doc_id,
+    ``docs`` has doc_id, text, source and ``key``, the column that ``mixed_texts``
+    finds the documents by. Documents without doc_id are dealt by their text. Returns one row per document: doc_id,
     source, size (its words), source_size, target (of its source, in words) and
     taken (its words in the mix, repeats counted, at most ``most`` times its
     size), then what ``mixed_texts`` needs to take them. NULL is a source like
@@ -103,12 +109,18 @@ def mix_sources(
     part. A source's taken words differ from its target by a few blocks. The same
     rows and seed always give the same mix.
     """
-    sized = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"))
+    sized = docs.select(
+        "doc_id",
+        F.col(key).alias("_key"),
+        F.coalesce("doc_id", F.xxhash64("text")).alias("_dealt_by"),
+        "source",
+        F.size(words(F.col("text"))).cast("long").alias("size"),
+    )
     sized = saved(sized, "mix-sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     targets = saved(targets, "mix-targets")
     # A source has as many shards as keep both their number and their size near its square root.
-    shard = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.sqrt("source_size") / 20) + 1)
+    shard = F.pmod(F.xxhash64("_dealt_by", F.lit(seed)), F.ceil(F.sqrt("source_size") / 20) + 1)
     placed = (
         sized.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
         .drop("_source")
@@ -134,26 +146,29 @@ def mix_sources(
             _words_before(F.greatest(F.col("start") + F.col("extra") - F.col("blocks"), F.lit(0))).alias("run_wrapped"),
         )
     )
-    line = Window.partitionBy("place", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
+    line = Window.partitionBy("place", "shard").orderBy(
+        F.xxhash64("_dealt_by", F.lit(seed + 1)), "_dealt_by", "size", "_key"
+    )
     end = F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0))
     located = placed.withColumn("offset", end - F.col("size")).join(saved(plan, "mix-plan"), ["place", "shard"])
     extra = _selected(F.col("offset"), F.col("offset") + F.col("size"))
     return located.withColumn("taken", F.col("passes") * F.col("size") + extra).select(
         *("doc_id", "source", "size", "source_size", "target", "taken"),
+        *([] if key == "doc_id" else [F.col("_key").alias(key)]),
         *("passes", "offset", "run_start", "run_end", "run_wrapped"),
     )
 
 
-def mixed_texts(docs: DataFrame, mix: DataFrame) -> DataFrame:
+def mixed_texts(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents of a mix, with the columns of ``docs``.
 
     A document comes once for every time that it is taken whole, and once more with
-    the words of a run that ends inside it, and the white space after them. doc_id
-    must be unique in ``docs``.
+    the words of a run that ends inside it, and the white space after them. ``key``
+    is that of the mix and must be unique and not NULL; ``mixed_documents`` makes one.
     """
-    plan = mix.where("taken > 0").select(F.col("doc_id").alias("_id"), F.struct(*mix.columns).alias("_mix"))
+    plan = mix.where("taken > 0").select(F.col(key).alias("_id"), F.struct(*mix.columns).alias("_mix"))
     names = docs.columns
-    joined = docs.join(plan, docs["doc_id"] == plan["_id"]).select(F.struct(*names).alias("_doc"), "_mix.*")
+    joined = docs.join(plan, docs[key] == plan["_id"]).select(F.struct(*names).alias("_doc"), "_mix.*")
     pieces = F.regexp_extract_all(F.col("_doc.text"), F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     part = F.array_join(
         F.filter(pieces, lambda _, i: _selected(F.col("offset") + i, F.col("offset") + i + 1) > 0), ""
@@ -165,6 +180,12 @@ def mixed_texts(docs: DataFrame, mix: DataFrame) -> DataFrame:
     )
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents of a mix with the default weights; doc_id may repeat or be NULL."""
+    numbered = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-rows")
+    return mixed_texts(numbered, mix_sources(numbered, key="_row"), "_row").select(docs.columns)
+
+
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
     """The words that a mix with the default weights takes from every document."""
     mix = mix_sources(spark.read.parquet(f"{tables}/documents.parquet"))

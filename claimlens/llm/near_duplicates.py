@@ -87,10 +87,10 @@ def _pairs_with_centres(buckets: DataFrame) -> DataFrame:
     return saved(pairs.where("u <> v").distinct(), "near-duplicate-pairs")
 
 
-def _chosen(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The documents whose doc_id is in ids; few ids go to the documents, many meet them in a shuffle."""
+def _chosen(docs: DataFrame, ids: DataFrame, how: str = "left_semi", key: str = "doc_id") -> DataFrame:
+    """The documents whose key is in ids; few ids go to the documents, many meet them in a shuffle."""
     few = ids.count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(ids) if few else ids, "doc_id", how)
+    return docs.join(F.broadcast(ids) if few else ids, key, how)
 
 
 def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -215,11 +215,31 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents that ``near_duplicates`` keeps, one of each group, with the columns of ``docs``."""
-    found = near_duplicates(docs, width, percent)
-    return _chosen(docs, saved(found.where("NOT kept").select("doc_id"), "near-duplicate-copies"), "left_anti").select(
-        docs.columns
+    """One document of each group of near-duplicates, with the columns of ``docs``.
+
+    The one with the smallest doc_id stays. Rows are told apart by a number of their
+    own, so doc_id may repeat or be NULL: repeated rows are reduced to one, different
+    texts under one doc_id all stay, and rows without doc_id are compared like others.
+    """
+    own = {"_row": F.monotonically_increasing_id(), "_hash": F.xxhash64("text")}
+    numbered = saved(docs.withColumns(own), "near-duplicate-rows")
+    found = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), width, percent)
+    rows = numbered.select("_row", "_hash", "doc_id").join(
+        found.select(F.col("doc_id").alias("_row"), "n_shingles", "component_id"), "_row"
+    )
+    # Texts without words are in no group; of those, rows with the same doc_id are repeats.
+    blank = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    rows = saved(
+        rows.select(
+            F.when(blank, F.col("doc_id")).alias("blank_id"),
+            F.when(~blank, F.col("component_id")).alias("component_id"),
+            F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_hash", "_row").alias("rank"),
+        ),
+        "near-duplicate-groups",
     )
+    stay = rows.groupBy("blank_id", "component_id").agg(F.min("rank").alias("rank")).select("rank._row")
+    copies = saved(rows.select("rank._row").join(stay, "_row", "left_anti"), "near-duplicate-copies")
+    return _chosen(numbered, copies, "left_anti", "_row").select(docs.columns)
 
 
 def document_components(spark: SparkSession, tables: str) -> DataFrame:

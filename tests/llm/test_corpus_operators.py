@@ -16,8 +16,8 @@ from claimlens.llm.decontamination import find_passages, normalised, remove_pass
 from claimlens.llm.language import fit_language_model, identify_languages
 from claimlens.llm.licences import find_licences
 from claimlens.llm.line_quality import clean_lines
-from claimlens.llm.mixing import mix_sources, mixed_texts
-from claimlens.llm.near_duplicates import near_duplicates
+from claimlens.llm.mixing import mix_sources, mixed_documents, mixed_texts
+from claimlens.llm.near_duplicates import near_duplicates, without_near_duplicates
 from claimlens.llm.page_text import extract_main_text
 from claimlens.llm.sharding import SLOTS, balanced, shard_documents
 from claimlens.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -103,6 +103,21 @@ def test_links_apart_from_the_central_copy_are_found(spark, monkeypatch, block):
     assert found == component and len(set(component.values())) > 20
 
 
+def test_repeated_and_missing_ids_pass_deduplication_and_mixing(spark):
+    rng = random.Random(5)
+    texts = [" ".join(words_of(rng, 40)) for _ in range(30)]
+    once = [(i, t, "a") for i, t in enumerate(texts[:20])] + [(None, t, "a") for t in texts[20:28]]
+    once += [(3, texts[28], "a"), (50, "", "a"), (None, None, "a")]
+    repeated = [*once, *once[:20], (50, "", "a"), (None, texts[4], "a"), (None, texts[25], "a")]
+    docs = spark.createDataFrame(repeated, "doc_id long, text string, source string").repartition(4)
+    left = without_near_duplicates(docs)
+    assert sorted(map(repr, left.collect())) == sorted(map(repr, spark.createDataFrame(once, docs.schema).collect()))
+    # One source has all words, so the mix takes each document once or twice.
+    held = [len(r["text"].split()) for r in mixed_documents(left).collect()]
+    assert sum(held) == pytest.approx(1.5 * 40 * 29, abs=16 * 8)
+    assert {r["text"] for r in mixed_documents(left).collect()} >= {t for t in texts[:29]}
+
+
 def test_mix_meets_targets_and_texts_hold_the_taken_words(docs):
     mix = mix_sources(docs)
     again = {tuple(r) for r in mix_sources(docs.repartition(3)).collect()}
