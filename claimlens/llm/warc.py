@@ -9,7 +9,6 @@ always be traced to what was fetched.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import re
 import uuid
@@ -55,23 +54,48 @@ def _joined_chunks(body: bytes) -> bytes:
     return b"".join(out)
 
 
+def _inflated(body: bytes, wbits: int) -> bytes:
+    """What can be decompressed of a body that may be cut off or damaged; gzip may have several members."""
+    out = []
+    while body:
+        stream = zlib.decompressobj(wbits)
+        try:
+            # In small steps, as a step with an error gives nothing.
+            for start in range(0, len(body), 1024):
+                out.append(stream.decompress(body[start : start + 1024]))
+                if stream.eof:
+                    break
+        except zlib.error:
+            break
+        if not stream.eof:
+            break
+        body = stream.unused_data + body[start + 1024 :] if wbits > zlib.MAX_WBITS else b""
+    return b"".join(out)
+
+
+def _without_coding(coding: str, body: bytes) -> bytes:
+    """The body before a content coding was applied; empty for codings that can't be undone here."""
+    if coding in ("", "identity", "none"):
+        return body
+    if coding in ("gzip", "x-gzip"):
+        return _inflated(body, 16 + zlib.MAX_WBITS)
+    if coding == "deflate":
+        return _inflated(body, zlib.MAX_WBITS) or _inflated(body, -zlib.MAX_WBITS)
+    return b""
+
+
 def decoded_body(headers: list[tuple[str, str]], body: bytes) -> str:
     """The body as text: chunks joined, decompressed, and decoded by its declared character set or UTF-8.
 
-    Bodies that can't be decompressed, and types that aren't text, give an empty text.
+    Of compressed bodies that were cut off, all that can be read is kept. Other codings
+    than gzip and deflate, and types that aren't text, give an empty text.
     """
     named = {name.lower(): value for name, value in headers}
     if "chunked" in named.get("transfer-encoding", "").lower():
         body = _joined_chunks(body)
     kind = named.get("content-type", "text/html")
-    coding = named.get("content-encoding", "").lower()
-    try:
-        if "gzip" in coding:
-            body = gzip.decompress(body)
-        elif "deflate" in coding:
-            body = zlib.decompress(body)
-    except (OSError, EOFError, zlib.error):
-        return ""
+    for coding in reversed(named.get("content-encoding", "").lower().split(",")):
+        body = _without_coding(coding.strip(), body)
     if not _TEXT.search(kind):
         return ""
     charset = _CHARSET.search(kind)

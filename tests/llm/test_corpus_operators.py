@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 import re
 import zlib
@@ -21,7 +22,7 @@ from claimlens.llm.near_duplicates import near_duplicates, without_near_duplicat
 from claimlens.llm.page_text import extract_main_text
 from claimlens.llm.sharding import SLOTS, balanced, shard_documents
 from claimlens.llm.toxicity import fit_toxicity_model, score_toxicity
-from claimlens.llm.warc import build_derivatives, digest
+from claimlens.llm.warc import build_derivatives, decoded_body, digest
 from claimlens.session import run_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, component_id string, shard string"
@@ -276,6 +277,21 @@ def test_derived_records_can_be_read_back(spark):
     assert headers["WARC-Refers-To"] == "<urn:uuid:1>" and headers["WARC-Block-Digest"] == digest(block)
 
 
+def test_bodies_cut_off_or_in_other_codings():
+    """The bodies are made up for the test."""
+    text = " ".join(words_of(random.Random(2), 20_000))
+    whole = gzip.compress(text.encode())
+
+    def decoded(coding: str, body: bytes) -> str:
+        return decoded_body([("Content-Type", "text/html"), ("Content-Encoding", coding)], body)
+
+    assert decoded("gzip", whole) == text and decoded("gzip", whole + gzip.compress(b" end")) == text + " end"
+    cut = decoded("gzip", whole[: len(whole) * 9 // 10])
+    assert text.startswith(cut) and len(cut) > 0.8 * len(text)
+    assert decoded("deflate", zlib.compress(text.encode())[2:-4]) == text
+    assert decoded("br", b"\x0b\x02\x80hello\x03") == "" and decoded("gzip", b"plain") == ""
+
+
 def test_operators_take_empty_tables(docs, spark):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
