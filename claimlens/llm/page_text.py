@@ -4,7 +4,8 @@ Pages are parsed into blocks of text, each with the hashes of the element
 subtrees around it. Counted per host, subtrees that recur on many of its pages
 are the site's template, and their blocks are dropped. Elements that are never
 part of an article (menus, forms, scripts and the like, by tag, role or class
-name) are dropped in any case, which covers hosts with few pages.
+name) are dropped in any case, which covers hosts with few pages. Forms and class
+names are no proof, though: one that wraps the page's article is kept.
 
 Paragraphs and headings inside the page's article are never taken for template:
 articles of one host do quote the same passages.
@@ -30,7 +31,7 @@ BROADCAST_HOSTS = 20_000
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold article text.
 DROPPED = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas"
+    "head title script style noscript template nav footer aside button select textarea iframe object svg canvas"
     " audio video dialog menu".split()
 )
 #: Words in class, id or role that mark menus, notices, adverts and reader comments.
@@ -40,6 +41,8 @@ DROPPED_NAMES = re.compile(
     r"|newsletter|subscribe|signup|share|sharing|social|related|recommended|comment|comments|disqus|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Those of them that mark reader comments, which may be longer than the article.
+COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comment|comments|disqus)(?:$|[\s_-])", re.IGNORECASE)
 #: Elements that run inside a block; all others begin and end one.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small"
@@ -64,11 +67,17 @@ ARTICLE = frozenset(["article", "main"])
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "article", "digest", "parent", "prose")
+    __slots__ = ("tag", "dropped", "article", "digest", "parent", "prose", "names", "doubtful", "held")
 
-    def __init__(self, tag: str, parent: _Element | None, dropped: bool) -> None:
+    def __init__(self, tag: str, parent: _Element | None, dropped: bool, names: str = "") -> None:
         self.tag = tag
         self.parent = parent
+        #: Class, id and role, if they have a listed word.
+        self.names = names
+        #: Whether the element is to be dropped unless it wraps the article.
+        self.doubtful = bool(names) or tag == "form"
+        #: Characters of prose inside; counted only where it matters.
+        self.held = 0
         self.dropped = dropped or (parent is not None and parent.dropped)
         self.article = tag in ARTICLE or (parent is not None and parent.article)
         self.prose = tag in PROSE or (parent is not None and parent.prose)
@@ -89,7 +98,7 @@ class PageParser(HTMLParser):
         if tag in INLINE:
             if tag == "br":
                 self.pieces.append(" ")
-            if tag in VOID or not self._named_apart(attrs):
+            if tag in VOID or not (self._names(attrs) or self._hidden(attrs)):
                 return
         self._end_block()
         while tag in CLOSED_BY.get(self.here.tag, ()):
@@ -97,14 +106,17 @@ class PageParser(HTMLParser):
         if tag in VOID or tag in ("html", "body"):
             return
         header = tag == "header" and not self.here.article
-        self.here = _Element(tag, self.here, tag in DROPPED or header or self._named_apart(attrs))
+        self.here = _Element(tag, self.here, tag in DROPPED or header or self._hidden(attrs), self._names(attrs))
         self.elements.append(self.here)
 
     @staticmethod
-    def _named_apart(attrs: list[tuple[str, str | None]]) -> bool:
-        return any(
-            (name in ("class", "id", "role") and value and DROPPED_NAMES.search(value)) or name == "hidden"
-            for name, value in attrs
+    def _hidden(attrs: list[tuple[str, str | None]]) -> bool:
+        return any(name == "hidden" for name, _ in attrs)
+
+    @staticmethod
+    def _names(attrs: list[tuple[str, str | None]]) -> str:
+        return " ".join(
+            value for name, value in attrs if name in ("class", "id", "role") and value and DROPPED_NAMES.search(value)
         )
 
     def handle_endtag(self, tag: str) -> None:
@@ -141,6 +153,44 @@ class PageParser(HTMLParser):
         self._end_block()
         while self.here is not self.top:
             self._leave()
+        if any(element.doubtful for element in self.elements):
+            self._drop_doubtful()
+
+    def _drop_doubtful(self) -> None:
+        """Drop forms and elements with listed names, except those around the page's article.
+
+        The article is the longest article or main element, if it is longer than the
+        prose outside all doubtful elements. On pages without these elements, it is in
+        whatever holds most of the prose.
+        """
+        blocks = [(len(text), element) for text, element in self.blocks if not element.dropped]
+        blocks = [block for block in blocks if block[1].prose] or blocks
+        outside = 0
+        for size, element in blocks:
+            sure = True
+            for around in _around(element):
+                around.held += size
+                sure = sure and not around.doubtful
+            outside += size * sure
+        articles = [e for e in self.elements if e.tag in ARTICLE and not (e.dropped or e.doubtful or _in_comments(e))]
+        article = max(articles, key=lambda e: e.held, default=None)
+        kept = set(_around(article)) if article and article.held > outside else set()
+        first = set(_around(blocks[0][1])) if blocks else set()
+        for element in self.elements:
+            most = not articles and 2 * element.held > self.top.held
+            wraps = element in kept or (most and (element in first or not COMMENT_NAMES.search(element.names)))
+            element.dropped |= (element.doubtful and not wraps) or (element.parent is not None and element.parent.dropped)
+
+
+def _around(element: _Element | None) -> Iterator[_Element]:
+    """An element and all that it is in."""
+    while element is not None:
+        yield element
+        element = element.parent
+
+
+def _in_comments(element: _Element) -> bool:
+    return any(COMMENT_NAMES.search(e.names) for e in _around(element.parent))
 
 
 def parsed(html: str | None) -> PageParser:

@@ -249,6 +249,20 @@ def test_page_text_drops_what_a_site_repeats(spark):
     assert (found[50], found[51], found[52]) == ("T\n\na b c", "", "")
 
 
+def test_wrappers_named_like_menus_keep_the_article(spark):
+    long = "The story itself goes on for a while here."
+    aside = "<div class='sidebar'><p>Links</p></div><div class='comments'><p>" + "I disagree. " * 20 + "</p></div>"
+    pages = [
+        f"<div class='site has-sidebar'><article><p>{long}</p></article>{aside}</div>",
+        f"<form id='aspnetForm'><div><p>{long}</p></div>{aside}</form>",
+        f"<div class='no-sidebar'><div>{long}</div></div><form>Search</form>",
+        f"<div><p>{long}</p></div><div class='related'><article><p>Read on</p></article></div>{aside}",
+        f"<article><p>{long}</p></article><div class='comments'><article><p>{'No! ' * 40}</p></article></div>",
+    ]
+    docs = spark.createDataFrame([(i, f"http://{i}.example/", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in extract_main_text(docs).collect()} == dict.fromkeys(range(5), long)
+
+
 def test_licences_are_told_apart_by_wording(spark):
     lines = {
         "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
