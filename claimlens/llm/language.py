@@ -33,6 +33,8 @@ _FOLD = bytes(_FOLD)
 _LETTER = re.compile(r"[^\W\d_]")
 #: Bytes scored at once; longer texts take several passes.
 _SLICE = 1 << 20
+#: Bytes that may each be in another language, as in texts that mix two.
+_PIECE = 128
 
 
 def _folded(text: str) -> np.ndarray:
@@ -40,6 +42,10 @@ def _folded(text: str) -> np.ndarray:
     return np.frombuffer(b"   " + text.encode("utf-8", "surrogatepass").translate(_FOLD), np.uint8)
 
 
+#: Labelled documents needed to learn what a language's texts take.
+_LEAST_DOCUMENTS = 20
+
+
 @dataclass
 class LanguageModel:
     """Code lengths: bits[row_of[context], byte symbol, language]."""
@@ -61,6 +67,21 @@ class LanguageModel:
             total += flat[self.row_of[context] * count + part[3:]].sum(0, dtype=np.float64)
         return total
 
+    def nearest(self, text: str) -> tuple[int, float, int]:
+        """The likeliest language, the text's bits with each piece under its own nearest language, and its bytes."""
+        count = self.bits.shape[1]
+        symbols = self.symbol_of[_folded(text)]
+        total, bits = np.zeros(len(self.languages)), 0.0
+        flat = self.bits.reshape(-1, len(self.languages))
+        for start in range(3, len(symbols), _SLICE):
+            part = symbols[start - 3 : start + _SLICE]
+            context = (part[:-3] * count + part[1:-2]) * count + part[2:-1]
+            lengths = flat[self.row_of[context] * count + part[3:]]
+            pieces = np.add.reduceat(lengths, np.arange(0, len(lengths), _PIECE), dtype=np.float64)
+            total += pieces.sum(0)
+            bits += float(pieces.min(1).sum())
+        return int(total.argmin()), bits, len(symbols) - 3
+
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior probability, all languages being equally likely before."""
         if not text or not _LETTER.search(text) or not self.languages:
@@ -70,6 +91,14 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp2(np.maximum(lengths[best] - lengths, -1000)).sum())
 
 
+def _sampled(labelled: DataFrame, sizes: dict[str, int], documents: int, by: str) -> DataFrame:
+    """About so many documents of each language, picked by a hash of a column."""
+    part = F.lit(0.0)
+    for lang, size in sizes.items():
+        part = F.when(F.col("lang") == lang, documents / size).otherwise(part)
+    return labelled.where(F.pmod(F.xxhash64(by), F.lit(1_000_000)) < part * 1_000_000)
+
+
 def _gram_counts(docs: DataFrame) -> DataFrame:
     """(lang, gram, n): how often each run of four bytes occurs in each language's texts."""
 
@@ -107,11 +136,7 @@ def fit_language_model(labelled: DataFrame, documents_per_language: int = 5000,
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang", "text")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    part = F.lit(0.0)
-    for lang, size in sizes.items():
-        part = F.when(F.col("lang") == lang, documents_per_language / size).otherwise(part)
-    picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part * 1_000_000)
-    table = _gram_counts(picked).toPandas()
+    table = _gram_counts(_sampled(labelled, sizes, documents_per_language, "doc_id")).toPandas()
 
     languages = sorted(sizes)
     grams = table["gram"].to_numpy(np.int64)
@@ -166,16 +191,79 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents in which the model finds one of its languages; those without letters go."""
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+@dataclass
+class UsualLengths:
+    """Bits per byte that texts in each language take under the model: median, spread and the excess that still fits."""
+
+    level: np.ndarray
+    spread: np.ndarray
+    most: np.ndarray
+
+    def excess(self, best: np.ndarray | int, bits: np.ndarray | float, size: np.ndarray | int) -> np.ndarray:
+        """How many spreads a text is above its language's median; short texts vary more."""
+        level = self.level[best]
+        return (bits / size - level) / np.sqrt(self.spread[best] ** 2 + level**2 / size)
+
+
+def fit_usual_lengths(labelled: DataFrame, model: LanguageModel, documents_per_language: int = 1000) -> UsualLengths:
+    """Learn from labelled documents that the model has not learned from.
+
+    A text fits up to one and a half times the excess that 95 % of its language's
+    documents stay below, and up to six spreads in any case, so a few wrongly labelled
+    documents don't matter. A spread is a tenth of the median at least: uniform documents
+    don't rule out upper case or odd punctuation. Languages with too few documents take the values of all
+    together; if those are too few as well, every text fits.
+    """
+    labelled = labelled.where("text <> '' AND lang IS NOT NULL").select("lang", "text")
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    shared = labelled.sparkSession.sparkContext.broadcast(vars(model))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learned = LanguageModel(**shared.value)
+        for batch in batches:
+            texts = [text for text in batch.column(0).to_pylist() if _LETTER.search(text) and learned.languages]
+            found = [learned.nearest(text) for text in texts]
+            kinds = (pa.int64(), pa.float64(), pa.int64())
+            columns = [pa.array([row[i] for row in found], kind) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays(columns, ["best", "bits", "size"])
+
+    sample = _sampled(labelled, sizes, documents_per_language, "text").select("text")
+    found = sample.mapInArrow(measure, "best long, bits double, size long").toPandas()
+    best, bits, size = (found[name].to_numpy() for name in ("best", "bits", "size"))
+    count = len(model.languages)
+    usual = UsualLengths(np.zeros(count), np.zeros(count), np.full(count, np.inf))
+    for k in range(count):
+        own = best == k if (best == k).sum() >= _LEAST_DOCUMENTS else np.ones(len(best), bool)
+        if own.sum() < _LEAST_DOCUMENTS:
+            continue
+        rate = bits[own] / size[own]
+        usual.level[k] = np.median(rate)
+        usual.spread[k] = max(1.5 * np.median(np.abs(rate - usual.level[k])), usual.level[k] / 10)
+        usual.most[k] = max(6.0, 1.5 * np.quantile(usual.excess(k, bits[own], size[own]), 0.95))
+    return usual
+
+
+def with_known_language(docs: DataFrame, model: LanguageModel, usual: UsualLengths) -> DataFrame:
+    """The documents in one of the model's languages.
+
+    Those without letters go, and so do those that take many more bits per byte under
+    the nearest language than its own texts do: other languages and encoded data. Texts
+    that mix several of the languages stay.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((vars(model), vars(usual)))
     place = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learned = LanguageModel(**shared.value)
+        learned, lengths = LanguageModel(**shared.value[0]), UsualLengths(**shared.value[1])
+
+        def fits(text: str | None) -> bool:
+            if not text or not _LETTER.search(text) or not learned.languages:
+                return False
+            best, bits, size = learned.nearest(text)
+            return bool(np.isinf(lengths.most[best]) or lengths.excess(best, bits, size) <= lengths.most[best])
+
         for batch in batches:
-            known = [learned.predict(text)[0] != UNDETERMINED for text in batch.column(place).to_pylist()]
-            yield batch.filter(pa.array(known, pa.bool_()))
+            yield batch.filter(pa.array([fits(text) for text in batch.column(place).to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import random
 import re
@@ -24,6 +25,7 @@ from claimlens.llm.sharding import SLOTS, balanced, shard_documents
 from claimlens.llm.toxicity import fit_toxicity_model, score_toxicity
 from claimlens.llm.warc import build_derivatives, decoded_body, digest
 from claimlens.session import run_folder
+from corpus_pipeline import identify_language
 
 SCHEMA = "doc_id long, text string, lang string, source string, component_id string, shard string"
 
@@ -202,6 +204,17 @@ def test_languages_of_held_out_rows(spark, small_dir):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_texts_in_other_languages_go_and_labelled_ones_stay(spark, small_dir):
+    """The foreign and encoded texts are made up for the test."""
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
+    polish = "Wczoraj wieczorem poszliśmy do kina, żeby zobaczyć nowy film o historii naszego miasta."
+    russian = "Вчера вечером мы пошли в кино, чтобы посмотреть новый фильм об истории нашего города."
+    encoded = base64.b64encode(random.Random(1).randbytes(300)).decode()
+    other = spark.createDataFrame([(-1, polish, None), (-2, russian, None), (-3, encoded, None)], docs.schema)
+    left = {r["doc_id"] for r in identify_language(spark, docs.union(other), small_dir).select("doc_id").collect()}
+    assert left == {r["doc_id"] for r in docs.where(r"text RLIKE '\\p{L}'").select("doc_id").collect()}
+
+
 def test_network_gradients_match_differences():
     rng = np.random.default_rng(1)
     p = {k: v.astype(np.float64) for k, v in recurrent.initial(3, 4, rng).items()}
