@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from claimlens.llm.storage import saved
 
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Separators become spaces and A-Z lower case; bytes of longer characters stay.
 _FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -44,9 +45,19 @@ POSTINGS = "segment long, term string, df long, m array<long>, tf array<int>, do
 
 def corpus_totals(docs: DataFrame) -> tuple[int, int]:
     """How many documents have a term, and how many terms all have together."""
-    size = F.regexp_count("text", F.lit(TERM)).cast("long")
-    row = docs.where("doc_id IS NOT NULL").agg(F.count_if(size > 0), F.coalesce(F.sum(size), F.lit(0))).first()
-    return row[0], row[1]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [len(_terms(text)) for text in batch.column(0)]
+            yield pa.RecordBatch.from_pydict({"documents": [sum(map(bool, sizes))], "terms": [sum(sizes)]})
+
+    counted = docs.where("doc_id IS NOT NULL").select("text").mapInArrow(count, "documents long, terms long")
+    row = counted.agg(F.sum("documents"), F.sum("terms")).first()
+    return row[0] or 0, row[1] or 0
+
+
+def _terms(text: pa.StringScalar) -> list[bytes]:
+    return text.as_buffer().to_pybytes().translate(_FOLD).split() if text.is_valid else []
 
 
 def _postings(segment: int, ids: list[int], terms: list[list[bytes]], totals: tuple[int, int]) -> pa.RecordBatch:
@@ -95,7 +106,7 @@ def build_index(docs: DataFrame) -> tuple[DataFrame, int]:
         size = 0
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = text.as_buffer().to_pybytes().translate(_FOLD).split() if text.is_valid else []
+                found = _terms(text)
                 if found:
                     ids.append(key)
                     terms.append(found)
@@ -193,22 +204,22 @@ def search(index: DataFrame, documents: int, queries: DataFrame, limit: int = 10
     terms = F.array_distinct(
         F.regexp_extract_all(F.translate("text", _UPPER, _UPPER.lower()), F.lit(TERM), F.lit(0))
     )
-    numbered = saved(queries.groupBy("item_id").agg(F.flatten(F.collect_list(terms)).alias("terms")).select(
-        F.monotonically_increasing_id().alias("query_no"), "item_id", "terms"
-    ), "search-queries")
-    total = numbered.count()
-    blocks = max(-(-total // QUERY_BLOCK), 1)
-    wanted = numbered.select("query_no", F.explode(F.array_distinct("terms")).alias("term"))
+    merged = queries.groupBy("item_id").agg(F.flatten(F.collect_list(terms)).alias("terms"))
+    numbered = saved(merged.withColumn("query_no", F.monotonically_increasing_id()), "search-queries")
+    blocks = max(-(-numbered.count() // QUERY_BLOCK), 1)
+    wanted = saved(numbered.select("query_no", F.explode(F.array_distinct("terms")).alias("term")), "search-terms")
     weighted = (
         index.select("term", "df")
         .join(wanted.select("term").distinct(), "term", "left_semi")
         .groupBy("term")
         .agg(_weight(F.sum("df"), documents).alias("weight"))
     )
-    asked = (
+    # Written, so that Spark knows its size and needn't shuffle the index for a small one.
+    asked = saved(
         wanted.groupBy(F.pmod(F.hash("query_no"), F.lit(blocks)).alias("block"), "term")
         .agg(F.collect_list("query_no").alias("queries"))
-        .join(weighted, "term")
+        .join(weighted, "term"),
+        "search-terms",
     )
 
     def search_segment(rows: pa.Table) -> pa.Table:
@@ -225,9 +236,6 @@ def search(index: DataFrame, documents: int, queries: DataFrame, limit: int = 10
     return ranked.join(numbered, "query_no").select("item_id", "rank", "doc_id", "score")
 
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
-
 def documents_per_benchmark_item(spark: SparkSession, tables: str) -> DataFrame:
     """For every benchmark item, the ten documents that match its words best."""
     index, documents = build_index(spark.read.parquet(f"{tables}/documents.parquet"))
