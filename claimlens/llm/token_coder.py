@@ -22,7 +22,7 @@ import numpy as np
 #: Ids in a block.
 BLOCK = 2048
 #: Blocks that are coded together; bounds the memory for their models.
-LANES = 2048
+LANES = 1024
 #: Ids must be below this.
 MAX_IDS = 1 << 22
 

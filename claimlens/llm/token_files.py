@@ -33,9 +33,9 @@ from claimlens.llm.token_coder import MAX_IDS, Block, decode, encode
 from claimlens.session import run_folder
 
 #: Ids in a row of a token file; a longer document makes a longer row.
-ROW_IDS = 1 << 22
+ROW_IDS = 1 << 21
 #: Different words that a task remembers the ids of.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 
 _BLOCK = pa.struct([("size", pa.int32()), ("limit", pa.int32()), ("checksum", pa.int64()), ("code", pa.binary())])
 SCHEMA = (

@@ -70,7 +70,7 @@ def test_wordwise_ids_equal_those_of_whole_texts(tokenizer_file):
         assert [ids.tolist() for ids in wordwise.encode(texts)] == [e.ids for e in whole]
 
 
-@pytest.mark.parametrize("row_ids", [20_000, 1 << 22])
+@pytest.mark.parametrize("row_ids", [20_000, 1 << 21])
 def test_files_hold_whole_documents_in_order(spark, monkeypatch, tokenizer_file, row_ids):
     monkeypatch.setattr(token_files, "ROW_IDS", row_ids)
     texts = made_up_texts()
