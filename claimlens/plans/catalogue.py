@@ -9,7 +9,7 @@ whose result SQL can state; the tests compare the two.
 
 from __future__ import annotations
 
-from claimlens.plans import claims, coprescribing, counties, geography, outliers, quality, segments, subtotals
+from claimlens.plans import claims, concentration, coprescribing, counties, geography, identities, outliers, quality, segments, subtotals
 
 REPORTS = {
     "top_provider": claims.top_provider,
@@ -78,6 +78,8 @@ REPORTS = {
     "drug_prescriber_reach": quality.drug_prescriber_reach,
     "prescription_key_duplication": quality.prescription_key_duplication,
     "drug_coprescribing": coprescribing.drug_coprescribing,
+    "specialty_core_providers": concentration.specialty_core_providers,
+    "unlisted_drug_names": identities.unlisted_drug_names,
     "county_opioids_and_overdoses": counties.county_opioids_and_overdoses,
     "opioid_overdose_correlation": counties.opioid_overdose_correlation,
     "approx_prescribers_per_drug": quality.approx_prescribers_per_drug,
@@ -164,6 +166,8 @@ REFERENCE_SQL = {
     "drug_prescriber_reach": quality.DRUG_PRESCRIBER_REACH_SQL,
     "prescription_key_duplication": quality.PRESCRIPTION_KEY_DUPLICATION_SQL,
     "drug_coprescribing": coprescribing.DRUG_COPRESCRIBING_SQL,
+    "specialty_core_providers": concentration.SPECIALTY_CORE_PROVIDERS_SQL,
+    "unlisted_drug_names": identities.UNLISTED_DRUG_NAMES_SQL,
     "county_opioids_and_overdoses": counties.COUNTY_OPIOIDS_AND_OVERDOSES_SQL,
     "opioid_overdose_correlation": counties.OPIOID_OVERDOSE_CORRELATION_SQL,
 }
