@@ -1,14 +1,14 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Pages are parsed into blocks of text, each with the hashes of the element
-subtrees around it. Counted per host, subtrees that recur on many of its pages
-are the site's template, and their blocks are dropped. Elements that are never
-part of an article (menus, forms, scripts and the like, by tag, role or class
-name) are dropped in any case, which covers hosts with few pages. Forms and class
-names are no proof, though: one that wraps the page's article is kept.
-
-Paragraphs and headings inside the page's article are never taken for template:
-articles of one host do quote the same passages.
+Pages are parsed once into blocks of text and the element subtrees around them.
+Spark counts the subtrees per host: one that recurs around many different articles
+is the site's template, and its blocks are deleted. Menus, adverts and the like that
+recur too rarely to be told by counting are then dropped by tag, role or class name.
+Names are no proof, though: an element that wraps the page's article is kept, and so
+are paragraphs, headings and inline elements, whose names often come from their words.
+
+Articles, paragraphs and headings are never taken for template themselves, as articles
+of one host do quote the same passages.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,15 +26,14 @@ from pyspark.sql import functions as F
 
 from claimlens.llm.storage import saved
 
-#: Templates of so many hosts at most are broadcast; those of more hosts meet their pages in a shuffle.
-BROADCAST_HOSTS = 20_000
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that never hold article text.
-DROPPED = frozenset(
-    "head title script style noscript template nav footer aside button select textarea iframe object svg canvas"
-    " audio video dialog menu".split()
+#: Elements whose content is not shown as text.
+UNSEEN = frozenset(
+    "head title script style noscript template button select textarea iframe object svg canvas audio video".split()
 )
+#: Elements that hold text, but never the article's.
+DROPPED = frozenset("nav footer aside dialog menu".split())
 #: Words in class, id or role that mark menus, notices, adverts and reader comments.
 DROPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|banner|sponsored|promo|nav|navigation|navbar|menu|menubar"
@@ -41,6 +41,8 @@ DROPPED_NAMES = re.compile(
     r"|newsletter|subscribe|signup|share|sharing|social|related|recommended|comment|comments|disqus|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Those of them that authors also give to parts of an article, such as warnings.
+ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:notice|search|banner|consent)(?:$|[\s_-])", re.IGNORECASE)
 #: Those of them that mark reader comments, which may be longer than the article.
 COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comment|comments|disqus)(?:$|[\s_-])", re.IGNORECASE)
 #: Elements that run inside a block; all others begin and end one.
@@ -67,21 +69,23 @@ ARTICLE = frozenset(["article", "main"])
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "article", "digest", "parent", "prose", "names", "doubtful", "held")
+    __slots__ = ("tag", "parent", "unseen", "dropped", "doubtful", "unsure", "comments", "article", "prose", "digest", "first", "end")
 
-    def __init__(self, tag: str, parent: _Element | None, dropped: bool, names: str = "") -> None:
+    def __init__(self, tag: str, parent: _Element | None, dropped: bool, names: str, first: int) -> None:
         self.tag = tag
         self.parent = parent
-        #: Class, id and role, if they have a listed word.
-        self.names = names
+        self.unseen = tag in UNSEEN or (parent is not None and parent.unseen)
+        self.dropped = dropped or self.unseen or (parent is not None and parent.dropped)
         #: Whether the element is to be dropped unless it wraps the article.
         self.doubtful = bool(names) or tag == "form"
-        #: Characters of prose inside; counted only where it matters.
-        self.held = 0
-        self.dropped = dropped or (parent is not None and parent.dropped)
+        #: Whether it is doubtful or in an element that is.
+        self.unsure = self.doubtful or (parent is not None and parent.unsure)
+        self.comments = bool(COMMENT_NAMES.search(names)) or (parent is not None and parent.comments)
         self.article = tag in ARTICLE or (parent is not None and parent.article)
         self.prose = tag in PROSE or (parent is not None and parent.prose)
         self.digest = hashlib.blake2b(tag.encode(), digest_size=8)
+        #: The blocks inside, from first up to end.
+        self.first = self.end = first
 
 
 class PageParser(HTMLParser):
@@ -89,16 +93,19 @@ class PageParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.top = self.here = _Element("html", None, False)
+        self.top = self.here = _Element("html", None, False, "", 0)
         self.blocks: list[tuple[str, _Element]] = []
         self.pieces: list[str] = []
         self.elements: list[_Element] = []
+        #: How many elements of each tag are open.
+        self.open: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        hidden = any(name == "hidden" for name, _ in attrs)
         if tag in INLINE:
             if tag == "br":
                 self.pieces.append(" ")
-            if tag in VOID or not (self._names(attrs) or self._hidden(attrs)):
+            if tag in VOID or not hidden:
                 return
         self._end_block()
         while tag in CLOSED_BY.get(self.here.tag, ()):
@@ -106,35 +113,35 @@ class PageParser(HTMLParser):
         if tag in VOID or tag in ("html", "body"):
             return
         header = tag == "header" and not self.here.article
-        self.here = _Element(tag, self.here, tag in DROPPED or header or self._hidden(attrs), self._names(attrs))
+        names = "" if tag in INLINE or tag in PROSE else self._names(attrs)
+        self.here = _Element(tag, self.here, tag in DROPPED or header or hidden, names, len(self.blocks))
         self.elements.append(self.here)
+        self.open[tag] += 1
 
-    @staticmethod
-    def _hidden(attrs: list[tuple[str, str | None]]) -> bool:
-        return any(name == "hidden" for name, _ in attrs)
-
-    @staticmethod
-    def _names(attrs: list[tuple[str, str | None]]) -> str:
-        return " ".join(
-            value for name, value in attrs if name in ("class", "id", "role") and value and DROPPED_NAMES.search(value)
-        )
+    def _names(self, attrs: list[tuple[str, str | None]]) -> str:
+        """Class, id and role, if they have a listed word; inside an article, ids are made from headings."""
+        found = [value for name, value in attrs if name in ("class", "role") and value]
+        if self.here.article:
+            found = [ARTICLE_NAMES.sub(" ", value) for value in found]
+        else:
+            found += [value for name, value in attrs if name == "id" and value]
+        return " ".join(value for value in found if DROPPED_NAMES.search(value))
 
     def handle_endtag(self, tag: str) -> None:
-        element = self.here
-        while element is not None and element.tag != tag:
-            element = element.parent
-        if element is None or element is self.top:
+        if not self.open[tag]:
             if tag not in INLINE:
                 self._end_block()
             return
         self._end_block()
-        while self.here is not element:
+        while self.here.tag != tag:
             self._leave()
         self._leave()
 
     def _leave(self) -> None:
         parent = self.here.parent
         if parent is not None:
+            self.here.end = len(self.blocks)
+            self.open[self.here.tag] -= 1
             parent.digest.update(self.here.digest.digest())
             self.here = parent
 
@@ -144,7 +151,7 @@ class PageParser(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         self.pieces.clear()
-        if text:
+        if text and not self.here.unseen:
             self.here.digest.update(text.encode("utf-8", "surrogatepass"))
             self.blocks.append((text, self.here))
 
@@ -163,24 +170,40 @@ class PageParser(HTMLParser):
         prose outside all doubtful elements. On pages without these elements, it is in
         whatever holds most of the prose.
         """
-        blocks = [(len(text), element) for text, element in self.blocks if not element.dropped]
-        blocks = [block for block in blocks if block[1].prose] or blocks
-        outside = 0
-        for size, element in blocks:
-            sure = True
-            for around in _around(element):
-                around.held += size
-                sure = sure and not around.doubtful
-            outside += size * sure
-        articles = [e for e in self.elements if e.tag in ARTICLE and not (e.dropped or e.doubtful or _in_comments(e))]
-        article = max(articles, key=lambda e: e.held, default=None)
-        kept = set(_around(article)) if article and article.held > outside else set()
-        first = set(_around(blocks[0][1])) if blocks else set()
+        counted = [not element.dropped for _, element in self.blocks]
+        prose = [count and element.prose for count, (_, element) in zip(counted, self.blocks, strict=True)]
+        counted = prose if any(prose) else counted
+        sizes = [len(text) * count for count, (text, _) in zip(counted, self.blocks, strict=True)]
+        before = [0, *accumulate(sizes)]
+        outside = sum(size for size, (_, element) in zip(sizes, self.blocks, strict=True) if not element.unsure)
+
+        def held(element: _Element) -> int:
+            return before[element.end] - before[element.first]
+
+        articles = [
+            e for e in self.elements if e.tag in ARTICLE and not (e.dropped or e.doubtful or (e.parent and e.parent.comments))
+        ]
+        article = max(articles, key=held, default=None)
+        kept = set(_around(article)) if article and held(article) > outside else set()
+        first = set(_around(self.blocks[counted.index(True)][1])) if any(counted) else set()
         for element in self.elements:
-            most = not articles and 2 * element.held > self.top.held
-            wraps = element in kept or (most and (element in first or not COMMENT_NAMES.search(element.names)))
+            most = not articles and 2 * held(element) > before[-1]
+            wraps = element in kept or (most and (element in first or not element.comments))
             element.dropped |= (element.doubtful and not wraps) or (element.parent is not None and element.parent.dropped)
 
+    def kept(self) -> list[bool]:
+        """Which blocks are outside dropped elements, and in the page's article if it has one."""
+        articles = any(element.tag in ARTICLE and not element.dropped for element in self.elements)
+        return [not element.dropped and (element.article or not articles) for _, element in self.blocks]
+
+    def subtrees(self) -> list[tuple[int, int, int]]:
+        """(hash, first block, end) of every element with text that a template may hold."""
+        return [
+            (int.from_bytes(element.digest.digest(), "little", signed=True), element.first, element.end)
+            for element in self.elements
+            if element.end > element.first and not element.prose and element.tag not in ARTICLE
+        ]
+
 
 def _around(element: _Element | None) -> Iterator[_Element]:
     """An element and all that it is in."""
@@ -189,10 +212,6 @@ def _around(element: _Element | None) -> Iterator[_Element]:
         element = element.parent
 
 
-def _in_comments(element: _Element) -> bool:
-    return any(COMMENT_NAMES.search(e.names) for e in _around(element.parent))
-
-
 def parsed(html: str | None) -> PageParser:
     parser = PageParser()
     parser.feed(html or "")
@@ -200,34 +219,10 @@ def parsed(html: str | None) -> PageParser:
     return parser
 
 
-def _subtree(element: _Element) -> int:
-    return int.from_bytes(element.digest.digest(), "little", signed=True)
-
-
-def _removable(element: _Element) -> bool:
-    """Whether recurrence may mark an element as template."""
-    return not element.dropped and not (element.article and (element.prose or element.tag in ARTICLE))
-
-
-def subtree_hashes(html: str | None) -> set[int]:
-    """Hashes of a page's subtrees that a template may hold."""
-    return {_subtree(element) for element in parsed(html).elements if _removable(element)}
-
-
-def main_text(html: str | None, template: set[int]) -> str:
-    """A page's blocks outside template and dropped elements, of its article if it has one."""
+def main_text(html: str | None) -> str:
+    """The main text of a single page, of whose site nothing is known."""
     page = parsed(html)
-    articles = any(element.tag in ARTICLE and not element.dropped for element in page.elements)
-    kept = []
-    for text, element in page.blocks:
-        if element.dropped or (articles and not element.article):
-            continue
-        around: _Element | None = element
-        while around is not None and not (_removable(around) and around is not page.top and _subtree(around) in template):
-            around = around.parent
-        if around is None:
-            kept.append(text)
-    return "\n\n".join(kept)
+    return "\n\n".join(text for (text, _), keep in zip(page.blocks, page.kept(), strict=True) if keep)
 
 
 def host_of(url: Column) -> Column:
@@ -235,60 +230,93 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
 
-def site_templates(pages: DataFrame, least_pages: int, least_share: float) -> DataFrame:
-    """(host, template): the subtree hashes that recur on enough of a host's pages.
+_PARSED = (
+    "row long, page_id long, url string, host string, article long, blocks array<string>, kept array<boolean>,"
+    " subtrees array<struct<subtree:long,first:int,end:int>>"
+)
 
-    As a subtree counts once a page and needs a share of all pages, a host has at
-    most subtrees per page / least_share of them, however many pages it has.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen: Counter[tuple[str, int]] = Counter()
-            for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                seen.update((host, subtree) for subtree in subtree_hashes(html))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.int64()),
-                 pa.array(list(seen.values()), pa.int64())],
-                ["host", "subtree", "n"],
-            )
-
-    hosts = pages.select(host_of(F.col("url")).alias("host"), "html")
-    totals = hosts.groupBy("host").agg(F.count("*").alias("pages"))
-    counted = hosts.mapInArrow(count, "host string, subtree long, n long").groupBy("host", "subtree")
-    often = counted.agg(F.sum("n").alias("n")).where(F.col("n") >= least_pages).join(totals, "host")
-    return often.where(F.col("n") >= least_share * F.col("pages")).groupBy("host").agg(
-        F.collect_set("subtree").alias("template")
-    )
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    subtree = pa.struct([("subtree", pa.int64()), ("first", pa.int32()), ("end", pa.int32())])
+    for batch in batches:
+        articles, blocks, kept, subtrees = [], [], [], []
+        for html in batch.column(4).to_pylist():
+            page = parsed(html)
+            texts, keep = [text for text, _ in page.blocks], page.kept()
+            article = hashlib.blake2b(digest_size=8)
+            for text in (text for text, good in zip(texts, keep, strict=True) if good):
+                article.update(text.encode("utf-8", "surrogatepass") + b"\n")
+            articles.append(int.from_bytes(article.digest(), "little", signed=True))
+            blocks.append(texts)
+            kept.append(keep)
+            subtrees.append([dict(zip(("subtree", "first", "end"), found, strict=True)) for found in page.subtrees()])
+        yield pa.RecordBatch.from_arrays(
+            [
+                *batch.columns[:4],
+                pa.array(articles, pa.int64()),
+                pa.array(blocks, pa.list_(pa.string())),
+                pa.array(kept, pa.list_(pa.bool_())),
+                pa.array(subtrees, pa.list_(subtree)),
+            ],
+            ["row", "page_id", "url", "host", "article", "blocks", "kept", "subtrees"],
+        )
 
 
-def extract_main_text(pages: DataFrame, least_pages: int = 10, least_share: float = 0.3) -> DataFrame:
-    """(page_id, url, text) with the main text of every page.
+def site_templates(pages: DataFrame, least_articles: int) -> DataFrame:
+    """(host, subtree): the subtrees of parsed pages that stand around enough different articles of a host.
 
-    ``pages`` has page_id, url and html. A subtree is template if it recurs on
-    ``least_pages`` pages of its host and on ``least_share`` of them. Blocks are
-    joined by an empty line; white space inside a block becomes one space. Pages
-    that are NULL, empty or all template have an empty text. Pages without a
-    host are counted together as one site.
+    Copies of one article count once, so what they share is not taken for template.
     """
-    templates = saved(site_templates(pages, least_pages, least_share), "site-templates")
-    hosts = templates.count()
-    found = F.broadcast(templates) if hosts <= BROADCAST_HOSTS else templates
+    seen = pages.select("host", "article", F.explode("subtrees.subtree").alias("subtree")).distinct()
+    return seen.groupBy("host", "subtree").count().where(F.col("count") >= least_articles).drop("count")
+
+
+def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, repeated = [], []
+        for blocks, kept, template in zip(*(column.to_pylist() for column in batch.columns[2:]), strict=True):
+            # Each range adds one where it starts and takes it away where it ends.
+            steps = [0] * (len(blocks) + 1)
+            for part in template or ():
+                steps[part["first"]] += 1
+                steps[part["end"]] -= 1
+            inside = list(accumulate(steps))[:-1]
+            texts.append("\n\n".join(t for t, keep, n in zip(blocks, kept, inside, strict=True) if keep and not n))
+            repeated.append(sum(n > 0 for n in inside))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:2], pa.array(texts, pa.string()), pa.array(repeated, pa.int64())],
+            ["page_id", "url", "text", "n_template_blocks"],
+        )
+
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
-            texts = [main_text(html, set(template or ())) for html, template in both]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"]
-            )
+def extract_main_text(pages: DataFrame, least_articles: int = 10) -> DataFrame:
+    """(page_id, url, text, n_template_blocks) with the main text of every page.
 
-    wanted = pages.select(F.col("page_id").cast("long"), "url", "html", host_of(F.col("url")).alias("host"))
-    joined = wanted.join(found, "host", "left").select("page_id", "url", "html", "template")
-    return joined.mapInArrow(extract, "page_id long, url string, text string")
+    ``pages`` has page_id, url and html. A subtree is template if it recurs with
+    ``least_articles`` different articles of its host; n_template_blocks counts a
+    page's blocks inside such subtrees. Blocks are joined by an empty line; white
+    space inside a block becomes one space. Pages that are NULL, empty or all
+    template have an empty text. Pages without a host are counted together as one
+    site. Repeated rows and page_ids each keep their own row.
+    """
+    wanted = pages.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col("page_id").cast("long"),
+        "url",
+        host_of(F.col("url")).alias("host"),
+        "html",
+    )
+    found = saved(wanted.mapInArrow(_parse, _PARSED), "parsed-pages")
+    templates = saved(site_templates(found, least_articles), "site-templates")
+    parts = found.select("row", "host", F.inline("subtrees")).join(templates, ["host", "subtree"])
+    ranges = parts.groupBy("row").agg(F.collect_list(F.struct("first", "end")).alias("template"))
+    joined = found.join(saved(ranges, "template-ranges"), "row", "left")
+    return joined.select("page_id", "url", "blocks", "kept", "template").mapInArrow(
+        _assemble, "page_id long, url string, text string, n_template_blocks long"
+    )
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
-    """The main text of every page and its length in characters."""
+    """The main text of every page, its length in characters, and how many blocks its site repeats."""
     texts = extract_main_text(spark.read.parquet(f"{tables}/pages.parquet"))
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks")

@@ -114,7 +114,7 @@ def derived_records(record_id: str | None, uri: str | None, date: str | None, re
     fields.append(("source-payload-length", str(len(body))))
     blocks = {
         "metadata": ("application/warc-fields", "".join(f"{name}: {value}\r\n" for name, value in fields).encode()),
-        "conversion": ("text/plain; charset=utf-8", main_text(decoded_body(headers, body), set()).encode("utf-8", "replace")),
+        "conversion": ("text/plain; charset=utf-8", main_text(decoded_body(headers, body)).encode("utf-8", "replace")),
     }
     source = "\n".join((record_id or "", uri or "", date or "", digest(response)))
     return [
