@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: White space between words.
@@ -23,6 +23,14 @@ def word_characters(text: Column) -> Column:
     return F.length(text) - F.regexp_count(text, F.lit(SPACE))
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """The name, with underscores added while the DataFrame has such a column."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def using(value: Column, build: Callable[[Column], Column]) -> Column:
     """build(value) with value computed once per row, however often build refers to it."""
     return F.transform(F.array(value), build)[0]

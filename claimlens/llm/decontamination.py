@@ -148,6 +148,10 @@ def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join([*kept, text[at:]])
 
 
+#: A word of a text whose letters are not in lower case yet.
+_ITEM_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+
 def _benchmark_parts(benchmark: DataFrame) -> list[list[tuple[str, str]]]:
     """The distinct items in lists of bounded size, for one automaton each."""
     rows = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
@@ -221,12 +225,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     )
 
 
-def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, coverage: float = 0.5) -> DataFrame:
+def remove_passages(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, coverage: float = 0.5, least_words: int = 1
+) -> DataFrame:
     """The documents without benchmark passages, with the columns of ``docs``.
 
     Passages are cut out of the text. Documents with more than ``coverage`` of
-    their words in passages are dropped whole.
+    their words in passages are dropped whole. Items of fewer than ``least_words``
+    words are left out: a text that has the answer "Paris" doesn't quote it.
     """
+    benchmark = benchmark.where(F.regexp_count("text", F.lit(_ITEM_WORD)) >= least_words)
     shared = docs.sparkSession.sparkContext.broadcast(_benchmark_parts(benchmark))
     place = docs.columns.index("text")
 

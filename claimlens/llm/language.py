@@ -14,7 +14,6 @@ does white space.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,13 +29,17 @@ for _byte in b"123456789":
 for _byte in b"\t\n\v\f\r":
     _FOLD[_byte] = ord(" ")
 _FOLD = bytes(_FOLD)
-_LETTER = re.compile(r"[^\W\d_]")
 #: Bytes scored at once; longer texts take several passes.
 _SLICE = 1 << 20
 #: Bytes that may each be in another language, as in texts that mix two.
 _PIECE = 128
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter of any script; digits, fractions and circled numbers are none."""
+    return any(map(str.isalpha, text))
+
+
 def _folded(text: str) -> np.ndarray:
     """Three leading spaces, then the text's bytes."""
     return np.frombuffer(b"   " + text.encode("utf-8", "surrogatepass").translate(_FOLD), np.uint8)
@@ -84,7 +87,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior probability, all languages being equally likely before."""
-        if not text or not _LETTER.search(text) or not self.languages:
+        if not text or not has_letter(text) or not self.languages:
             return UNDETERMINED, 0.0
         lengths = self.code_lengths(text)
         best = int(lengths.argmin())
@@ -221,7 +224,7 @@ def fit_usual_lengths(labelled: DataFrame, model: LanguageModel, documents_per_l
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = LanguageModel(**shared.value)
         for batch in batches:
-            texts = [text for text in batch.column(0).to_pylist() if _LETTER.search(text) and learned.languages]
+            texts = [text for text in batch.column(0).to_pylist() if has_letter(text) and learned.languages]
             found = [learned.nearest(text) for text in texts]
             kinds = (pa.int64(), pa.float64(), pa.int64())
             columns = [pa.array([row[i] for row in found], kind) for i, kind in enumerate(kinds)]
@@ -257,7 +260,7 @@ def with_known_language(docs: DataFrame, model: LanguageModel, usual: UsualLengt
         learned, lengths = LanguageModel(**shared.value[0]), UsualLengths(**shared.value[1])
 
         def fits(text: str | None) -> bool:
-            if not text or not _LETTER.search(text) or not learned.languages:
+            if not text or not has_letter(text) or not learned.languages:
                 return False
             best, bits, size = learned.nearest(text)
             return bool(np.isinf(lengths.most[best]) or lengths.excess(best, bits, size) <= lengths.most[best])

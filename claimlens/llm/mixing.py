@@ -7,7 +7,7 @@ shards by the same rule, by size. So every shard knows a whole number of blocks
 to deliver, and shards select them without looking at one another: documents lie
 end to end in a seeded order, all blocks are taken as often as the quota allows,
 and the rest is a run of blocks from a seeded start. So nearly all documents are
-taken whole; only those at the ends of a run are cut.
+taken whole; only those at the ends of a run are cut, or rounded to whole ones.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.columns import WORD, words
+from claimlens.llm.columns import WORD, unused_name, words
 from claimlens.llm.storage import saved
 
 #: Weights by source in code point order, repeating.
 WEIGHTS = (5, 2, 1)
-#: Words in a block.
-BLOCK_WORDS = 16
+#: Words in a block. Larger ones cost as much and leave sources of a few words far from their targets.
+BLOCK_WORDS = 1
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
@@ -159,31 +159,39 @@ def mix_sources(
     )
 
 
-def mixed_texts(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
+def mixed_texts(docs: DataFrame, mix: DataFrame, key: str = "doc_id", whole: bool = False) -> DataFrame:
     """The documents of a mix, with the columns of ``docs``.
 
     A document comes once for every time that it is taken whole, and once more with
-    the words of a run that ends inside it, and the white space after them. ``key``
+    the words of a run that ends inside it, and the white space after them. With
+    ``whole``, it comes once more in full if the run has its middle word, and else not;
+    such differences cancel out over the shards of a source. ``key``
     is that of the mix and must be unique and not NULL; ``mixed_documents`` makes one.
     """
     plan = mix.where("taken > 0").select(F.col(key).alias("_id"), F.struct(*mix.columns).alias("_mix"))
     names = docs.columns
-    joined = docs.join(plan, docs[key] == plan["_id"]).select(F.struct(*names).alias("_doc"), "_mix.*")
+    packed = docs.select(F.col(key).alias("_key"), F.struct("*").alias("_doc"))
+    joined = packed.join(plan, F.col("_key") == F.col("_id")).select("_doc", "_mix.*")
+    if whole:
+        middle = F.col("offset") + _div(F.col("size"), F.lit(2))
+        times = (F.col("passes") + _selected(middle, middle + 1)).cast("int")
+        return joined.select("_doc", F.explode(F.array_repeat(F.lit(0), times))).select("_doc.*")
     pieces = F.regexp_extract_all(F.col("_doc.text"), F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     part = F.array_join(
         F.filter(pieces, lambda _, i: _selected(F.col("offset") + i, F.col("offset") + i + 1) > 0), ""
     )
-    whole = F.array_repeat(F.col("_doc.text"), _div(F.col("taken"), F.col("size")).cast("int"))
-    texts = F.when(F.col("taken") % F.col("size") > 0, F.concat(whole, F.array(part))).otherwise(whole)
+    full = F.array_repeat(F.col("_doc.text"), _div(F.col("taken"), F.col("size")).cast("int"))
+    texts = F.when(F.col("taken") % F.col("size") > 0, F.concat(full, F.array(part))).otherwise(full)
     return joined.select("_doc", F.explode(texts).alias("_text")).select(
         *(F.col("_text").alias(n) if n == "text" else F.col("_doc")[n].alias(n) for n in names)
     )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of a mix with the default weights; doc_id may repeat or be NULL."""
-    numbered = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-rows")
-    return mixed_texts(numbered, mix_sources(numbered, key="_row"), "_row").select(docs.columns)
+    """The whole documents of a mix with the default weights; doc_id may repeat or be NULL."""
+    row = unused_name(docs, "_row")
+    numbered = saved(docs.withColumn(row, F.monotonically_increasing_id()), "mix-rows")
+    return mixed_texts(numbered, mix_sources(numbered, key=row), row, whole=True).select(docs.columns)
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -221,10 +221,10 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80)
     own, so doc_id may repeat or be NULL: repeated rows are reduced to one, different
     texts under one doc_id all stay, and rows without doc_id are compared like others.
     """
-    own = {"_row": F.monotonically_increasing_id(), "_hash": F.xxhash64("text")}
-    numbered = saved(docs.withColumns(own), "near-duplicate-rows")
-    found = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), width, percent)
-    rows = numbered.select("_row", "_hash", "doc_id").join(
+    own = [F.monotonically_increasing_id().alias("_row"), F.xxhash64("text").alias("_hash")]
+    numbered = saved(docs.select(F.struct("*").alias("_doc"), *own), "near-duplicate-rows")
+    found = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "_doc.text"), width, percent)
+    rows = numbered.select("_row", "_hash", "_doc.doc_id").join(
         found.select(F.col("doc_id").alias("_row"), "n_shingles", "component_id"), "_row"
     )
     # Texts without words are in no group; of those, rows with the same doc_id are repeats.
@@ -239,7 +239,7 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80)
     )
     stay = rows.groupBy("blank_id", "component_id").agg(F.min("rank").alias("rank")).select("rank._row")
     copies = saved(rows.select("rank._row").join(stay, "_row", "left_anti"), "near-duplicate-copies")
-    return _chosen(numbered, copies, "left_anti", "_row").select(docs.columns)
+    return _chosen(numbered, copies, "left_anti", "_row").select("_doc.*")
 
 
 def document_components(spark: SparkSession, tables: str) -> DataFrame:
