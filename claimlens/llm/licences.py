@@ -1,138 +1,213 @@
-"""Licence notices in documents, found by conditional compression.
-
-A block of text compresses well given the licence that it quotes. Every line that
-may be a notice is compressed on its own and then with each licence template as a
-raw zstandard dictionary. The templates are ranked by the bytes they save, and the
-best ones are compared with the line word by word: a template is confirmed if
-the line has nearly all of its words in order and differs in none that tell
-licences apart.
+"""Licences that documents name or quote, found by conditional compression.
+
+A passage compresses well given the licence that it quotes. Every passage around a
+word like "licence" is compressed on its own and then with each licence's usual
+wordings as a raw zstandard dictionary. Licences that save bytes are compared with
+the passage's surroundings word by word, those that save most first: a wording is confirmed if the
+text has all its words in order and differs from it in none that tell licences apart.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from dataclasses import dataclass
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Licence identifiers and the wordings of their notices.
-TEMPLATES: list[tuple[str, str]] = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "you may not use this file except in compliance with the License"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
-    ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, version 2.0"),
-    ("BSD-3-Clause", "Released under the BSD 3-Clause License"),
-    ("BSD-2-Clause", "Released under the BSD 2-Clause License"),
-    ("CC0-1.0", "Released into the public domain under CC0 1.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
-    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
-    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0"),
-]
-#: A line is a candidate if it has one of these words.
-CANDIDATE = r"(?i)licen[sc]e|copyright|permission|public domain|redistribut|all rights"
-#: Words in which a notice may depart from a template; all others tell licences apart.
-FREE_WORDS = frozenset(
-    "a an the this that these is are was be been work file code text document software program project material content"
-    " page article released licensed distributed published provided available made under by with and or of in to for"
-    " terms subject it its you your may use all any licence license v version".split()
+#: SPDX identifiers and the names that notices use for these licences.
+NAMES: dict[str, list[str]] = {
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPL version 3", "AGPLv3"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License", "Apache Software License 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons Zero"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GPL version 2", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GPL version 3", "GPLv3"],
+    "ISC": ["ISC License"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPL version 2.1", "LGPLv2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL version 3", "LGPLv3"],
+    "MIT": ["MIT License", "Expat License"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
+    "Unlicense": ["The Unlicense"],
+    "Zlib": ["zlib License"],
+}
+_GNU = (
+    "you can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation,"
+    " either version {} of the License"
 )
-_WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
-#: Templates that are compared word by word for each line.
-_WINNERS = 4
-
-
-def _words(text: str) -> list[str]:
-    return [re.sub(r"\.0$", "", word) for word in _WORD.findall(text.lower())]
-
-
-def differences(template: list[str], line: list[str]) -> list[str] | None:
-    """Words in which the best matching part of a line departs from a template; None if they have nothing in common."""
-    parts = [p for p in SequenceMatcher(None, template, line, autojunk=False).get_matching_blocks() if p.size]
-    if not parts:
-        return None
-    matched = {i for p in parts for i in range(p.a, p.a + p.size)}
-    covered = {i for p in parts for i in range(p.b, p.b + p.size)}
-    missing = [word for i, word in enumerate(template) if i not in matched]
-    return missing + [line[i] for i in range(parts[0].b, parts[-1].b + parts[-1].size) if i not in covered]
+#: Sentences of licences and of their standard headers. The first BSD sentence is in all of that family.
+SENTENCES: dict[str, list[str]] = {
+    "AGPL-3.0": [_GNU.format("GNU Affero General Public License", "3")],
+    "BSD-3-Clause": ["may be used to endorse or promote products derived from this software without specific prior written permission"],
+    "GPL-2.0": [_GNU.format("GNU General Public License", "2")],
+    "GPL-3.0": [_GNU.format("GNU General Public License", "3")],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "LGPL-2.1": [_GNU.format("GNU Lesser General Public License", "2.1")],
+    "LGPL-3.0": [_GNU.format("GNU Lesser General Public License", "3")],
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "LicenseRef-BSD": ["Redistribution and use in source and binary forms"],
+    "LicenseRef-all-rights-reserved": ["All rights reserved"],
+}
+#: Parts of Creative Commons licences, short and in full.
+CC_PARTS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+#: Every wording has one of these words, and so has every passage that is compared.
+CANDIDATE = r"(?i)licen[sc]e|permission|public domain|redistribut|all rights|gpl|mpl|\bcc0?\b|creative commons"
+#: Words in which a notice may depart from a wording; all others tell licences apart.
+FREE_WORDS = frozenset("a an the this that it its of in to under and or terms version v file program software work".split())
+#: A wording has fewer words than this, so words are compared this far around a candidate word.
+REACH = 50
+#: Words on either side of a candidate word that are compressed with it.
+NEAR = 6
+#: Compression level; lower ones overlook short names.
+LEVEL = 12
+#: A reference into the dictionary takes about three bytes, so a name as short as "GPLv3" may save less than nothing.
+LEAST_SAVED = -3
+_CANDIDATE = re.compile(CANDIDATE)
+_WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)*", re.IGNORECASE)
+#: What turns the notice after it into its opposite.
+_NEGATED = re.compile(r"(?:\b(?:not|never|no longer)|n['\u2019]t)(?:\s+\w+){0,4}\s*$", re.IGNORECASE)
+#: A longer identifier, such as MIT-0, is another licence.
+_LONGER = re.compile(r"-(?!only|or-later)\w", re.IGNORECASE)
+
+
+def licence_wordings() -> dict[str, list[str]]:
+    """The usual wordings of every licence."""
+    wordings = {name: [*NAMES.get(name, ()), *SENTENCES.get(name, ())] for name in [*NAMES, *SENTENCES]}
+    for short, full in CC_PARTS.items():
+        for version in CC_VERSIONS:
+            wordings[f"CC-{short}-{version}"] = [f"CC {short} {version}", f"Creative Commons {full} {version}"]
+    for name, known in wordings.items():
+        if not name.startswith("LicenseRef"):
+            known += [f"SPDX-License-Identifier: {name}", f"Licensed under {name}"]
+    return wordings
+
+
+def _telling(words: list[str]) -> list[tuple[int, str]]:
+    """Place and normal form of the words that tell licences apart."""
+    normal = [re.sub(r"\.0$", "", word.lower()).replace("licence", "license") for word in words]
+    return [(i, word) for i, word in enumerate(normal) if word not in FREE_WORDS]
+
+
+@dataclass(frozen=True)
+class Notice:
+    """A confirmed wording: where it stands, what it saves, and how many words it has more or less than the usual."""
+
+    licence: str
+    start: int
+    end: int
+    bytes_saved: int
+    differing_words: int
 
 
 class LicenceMatcher:
-    """Ranks templates for a line by compression and confirms them by wording."""
-
-    def __init__(self, templates: list[tuple[str, str]]) -> None:
-        self.plain = zstandard.ZstdCompressor(level=3)
-        self.templates = []
-        for name, wording in templates:
-            raw = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.templates.append((name, _words(wording), zstandard.ZstdCompressor(level=3, dict_data=raw)))
-
-    def match(self, line: str) -> tuple[str, int, int] | None:
-        """(licence, bytes saved, differing words) of the confirmed template with the fewest differences."""
-        data, words = line.lower().encode("utf-8", "surrogatepass"), _words(line)
+    """Ranks licences for a passage by compression and confirms them by wording."""
+
+    def __init__(self, wordings: dict[str, list[str]]) -> None:
+        self.plain = zstandard.ZstdCompressor(level=LEVEL)
+        self.licences = []
+        for name, known in wordings.items():
+            raw = zstandard.ZstdCompressionDict("\n".join(known).lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            words = [_WORD.findall(wording) for wording in known]
+            telling = [([word for _, word in _telling(w)], len(w)) for w in words]
+            self.licences.append((name, telling, zstandard.ZstdCompressor(level=LEVEL, dict_data=raw)))
+
+    def notices(self, text: str) -> list[Notice]:
+        """All notices of a text in order; of those that overlap, the one with the longest wording."""
+        places = [match.span() for match in _WORD.finditer(text)]
+        starts = [start for start, _ in places]
+        telling = _telling([text[start:end] for start, end in places])
+        order = [i for i, _ in telling]
+        gains: dict[str, list[tuple[int, int]]] = {}
+        found: set[Notice] = set()
+        for match in _CANDIDATE.finditer(text):
+            at = max(bisect_right(starts, match.start()) - 1, 0)
+            near = places[max(at - NEAR, 0) : at + NEAR + 1]
+            passage = text[near[0][0] : near[-1][1]].lower()
+            if passage not in gains:
+                gains[passage] = self._ranked(passage)
+            around = telling[bisect_left(order, at - REACH) : bisect_right(order, at + REACH)]
+            found.update(self._confirmed(text, places, around, gains[passage]))
+        chosen: list[Notice] = []
+        end = 0
+        for notice in sorted(found, key=lambda n: (n.start, -n.end, -n.bytes_saved, n.licence)):
+            if notice.start >= end:
+                chosen.append(notice)
+            elif notice.end - notice.start > chosen[-1].end - chosen[-1].start:
+                chosen[-1] = notice
+            end = chosen[-1].end
+        return chosen
+
+    def _ranked(self, passage: str) -> list[tuple[int, int]]:
+        """(bytes saved, licence) of the licences that a passage may quote, best first."""
+        data = passage.encode("utf-8", "surrogatepass")
         alone = len(self.plain.compress(data))
-        saved = [alone - len(compressor.compress(data)) for _, _, compressor in self.templates]
-        best = sorted(range(len(saved)), key=lambda i: (-saved[i], i))
-        least = saved[best[min(_WINNERS, len(best)) - 1]] if best else 0
-        found = []
-        for i in best:
-            if saved[i] <= 0 or saved[i] < least:
-                break
-            changed = differences(self.templates[i][1], words)
-            if changed is not None and FREE_WORDS.issuperset(changed) and 3 * len(changed) <= len(self.templates[i][1]):
-                found.append((len(changed), -saved[i], self.templates[i][0]))
-        if not found:
-            return None
-        changes, minus, name = min(found)
-        return name, -minus, changes
-
-
-def find_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
+        saved = [(alone - len(compressor.compress(data)), i) for i, (_, _, compressor) in enumerate(self.licences)]
+        return sorted(((gain, i) for gain, i in saved if gain >= LEAST_SAVED), reverse=True)
+
+    def _confirmed(
+        self, text: str, places: list[tuple[int, int]], telling: list[tuple[int, str]], ranked: list[tuple[int, int]]
+    ) -> Iterator[Notice]:
+        words = [word for _, word in telling]
+        present = set(words)
+        for gain, i in ranked:
+            name, wordings, _ = self.licences[i]
+            for wording, length in wordings:
+                if not present.issuperset(wording):
+                    continue
+                for first in range(len(words) - len(wording) + 1):
+                    if words[first] == wording[0] and words[first : first + len(wording)] == wording:
+                        begin, last = telling[first][0], telling[first + len(wording) - 1][0]
+                        start, end = places[begin][0], places[last][1]
+                        if not _NEGATED.search(text[max(start - 60, 0) : start]) and not _LONGER.match(text, end):
+                            yield Notice(name, start, end, gain, abs(last + 1 - begin - length))
+
+
+def find_licences(docs: DataFrame, wordings: dict[str, list[str]] | None = None) -> DataFrame:
     """Licence notices of every document.
 
     ``docs`` has doc_id and text. Returns one row per document: doc_id and
-    notices, an array with one entry per confirmed line in page order: licence,
-    line (its text), bytes_saved and differing_words. The array is empty for
-    NULL and empty texts and where no line is a notice.
+    notices, an array with one entry per confirmed notice in text order: licence,
+    wording (as in the text), bytes_saved and differing_words. Notices may run over
+    several lines. The array is empty for NULL and empty texts and where nothing is
+    a notice. ``wordings`` replaces the usual ones; each needs a word of CANDIDATE.
     """
-    matched = templates or TEMPLATES
-    kind = "array<struct<licence:string,line:string,bytes_saved:long,differing_words:long>>"
-    arrow = pa.list_(
-        pa.struct(
-            [("licence", pa.string()), ("line", pa.string()), ("bytes_saved", pa.int64()), ("differing_words", pa.int64())]
-        )
-    )
+    known = wordings or licence_wordings()
+    fields = [("licence", pa.string()), ("wording", pa.string()), ("bytes_saved", pa.int64()), ("differing_words", pa.int64())]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = LicenceMatcher(matched)
+        matcher = LicenceMatcher(known)
         for batch in batches:
-            notices = []
-            for lines in batch.column(1).to_pylist():
-                found = [(line, matcher.match(line)) for line in lines or ()]
-                notices.append(
-                    [
-                        {"licence": hit[0], "line": line, "bytes_saved": hit[1], "differing_words": hit[2]}
-                        for line, hit in found
-                        if hit
-                    ]
-                )
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(notices, arrow)], ["doc_id", "notices"])
-
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(CANDIDATE))
-    return docs.select(F.col("doc_id").cast("long"), lines.alias("lines")).mapInArrow(
-        scan, f"doc_id long, notices {kind}"
+            notices = [
+                [(n.licence, text[n.start : n.end], n.bytes_saved, n.differing_words) for n in matcher.notices(text)]
+                if text
+                else []
+                for text in batch.column(1).to_pylist()
+            ]
+            named = [[dict(zip((name for name, _ in fields), n, strict=True)) for n in row] for row in notices]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(named, pa.list_(pa.struct(fields)))], ["doc_id", "notices"]
+            )
+
+    candidates = F.when(F.col("text").rlike(CANDIDATE), F.col("text"))
+    return docs.select(F.col("doc_id").cast("long"), candidates.alias("text")).mapInArrow(
+        scan, "doc_id long, notices array<struct<licence:string,wording:string,bytes_saved:long,differing_words:long>>"
     )
 
 
