@@ -16,16 +16,19 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 from itertools import accumulate
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm.storage import saved
 
+#: So many templates at most are sent to every task, about 30 MB; more of them meet their pages in shuffles.
+BROADCAST_TEMPLATES = 200_000
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not shown as text.
@@ -271,22 +274,28 @@ def site_templates(pages: DataFrame, least_articles: int) -> DataFrame:
     return seen.groupBy("host", "subtree").count().where(F.col("count") >= least_articles).drop("count")
 
 
-def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, repeated = [], []
-        for blocks, kept, template in zip(*(column.to_pylist() for column in batch.columns[2:]), strict=True):
-            # Each range adds one where it starts and takes it away where it ends.
-            steps = [0] * (len(blocks) + 1)
-            for part in template or ():
-                steps[part["first"]] += 1
-                steps[part["end"]] -= 1
-            inside = list(accumulate(steps))[:-1]
-            texts.append("\n\n".join(t for t, keep, n in zip(blocks, kept, inside, strict=True) if keep and not n))
-            repeated.append(sum(n > 0 for n in inside))
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:2], pa.array(texts, pa.string()), pa.array(repeated, pa.int64())],
-            ["page_id", "url", "text", "n_template_blocks"],
-        )
+def _assemble(templates: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Joins the kept blocks outside template: parts with a subtree among a host's templates, or all parts without them."""
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, repeated = [], []
+            for host, blocks, kept, parts in zip(*(column.to_pylist() for column in batch.columns[2:]), strict=True):
+                # Each part adds one where it starts and takes it away where it ends.
+                steps = [0] * (len(blocks) + 1)
+                for part in parts or ():
+                    if templates is None or (host, part["subtree"]) in templates.value:
+                        steps[part["first"]] += 1
+                        steps[part["end"]] -= 1
+                inside = list(accumulate(steps))[:-1]
+                texts.append("\n\n".join(t for t, keep, n in zip(blocks, kept, inside, strict=True) if keep and not n))
+                repeated.append(sum(n > 0 for n in inside))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(texts, pa.string()), pa.array(repeated, pa.int64())],
+                ["page_id", "url", "text", "n_template_blocks"],
+            )
+
+    return assemble
 
 
 def extract_main_text(pages: DataFrame, least_articles: int = 10) -> DataFrame:
@@ -308,11 +317,15 @@ def extract_main_text(pages: DataFrame, least_articles: int = 10) -> DataFrame:
     )
     found = saved(wanted.mapInArrow(_parse, _PARSED), "parsed-pages")
     templates = saved(site_templates(found, least_articles), "site-templates")
-    parts = found.select("row", "host", F.inline("subtrees")).join(templates, ["host", "subtree"])
-    ranges = parts.groupBy("row").agg(F.collect_list(F.struct("first", "end")).alias("template"))
-    joined = found.join(saved(ranges, "template-ranges"), "row", "left")
-    return joined.select("page_id", "url", "blocks", "kept", "template").mapInArrow(
-        _assemble, "page_id long, url string, text string, n_template_blocks long"
+    known = None
+    if templates.count() <= BROADCAST_TEMPLATES:
+        known = pages.sparkSession.sparkContext.broadcast({tuple(row) for row in templates.collect()})
+    else:
+        parts = found.select("row", "host", F.inline("subtrees")).join(templates, ["host", "subtree"])
+        repeated = parts.groupBy("row").agg(F.collect_list(F.struct("subtree", "first", "end")).alias("subtrees"))
+        found = found.drop("subtrees").join(saved(repeated, "template-parts"), "row", "left")
+    return found.select("page_id", "url", "host", "blocks", "kept", "subtrees").mapInArrow(
+        _assemble(known), "page_id long, url string, text string, n_template_blocks long"
     )
 
 

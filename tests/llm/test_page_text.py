@@ -7,6 +7,9 @@ import re
 import time
 from collections import defaultdict
 
+import pytest
+
+from claimlens.llm import page_text
 from claimlens.llm.page_text import extract_main_text, main_text, parsed
 
 SCHEMA = "page_id long, url string, html string"
@@ -24,8 +27,10 @@ def test_names_inside_an_article_do_not_cost_it_text():
     ]
 
 
-def test_recurring_blocks_equal_a_plain_count(spark):
+@pytest.mark.parametrize("most_sent", [0, page_text.BROADCAST_TEMPLATES])
+def test_recurring_blocks_equal_a_plain_count(spark, monkeypatch, most_sent):
     """Boxes without telling names, so that only counting can find them; some recur on too few articles."""
+    monkeypatch.setattr(page_text, "BROADCAST_TEMPLATES", most_sent)
     rng = random.Random(4)
     pages, texts = [], {}
     for i in range(160):
