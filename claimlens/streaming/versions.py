@@ -25,12 +25,18 @@ def write_version(rows: DataFrame, path: str, version: int) -> None:
     done.coalesce(1).write.mode("append").parquet(f"{path}/complete")
 
 
-def read_version(spark: SparkSession, path: str, schema: str, key: str, version: int | None = None) -> DataFrame:
-    """The table as of ``version``, or as of the last complete one."""
+def read_versions(spark: SparkSession, path: str, schema: str, version: int | None = None) -> DataFrame:
+    """The rows that each complete version up to ``version`` has written, with the number of that version."""
     complete = spark.read.schema(_VERSION).parquet(f"{path}/complete")
     if version is not None:
         complete = complete.where(F.col("version") <= version)
     complete = complete.groupBy("version").agg(F.max("attempt").alias("attempt"))
-    rows = spark.read.schema(f"{schema}, {_VERSION}").parquet(f"{path}/rows").join(complete, ["version", "attempt"])
+    rows = spark.read.schema(f"{schema}, {_VERSION}").parquet(f"{path}/rows")
+    return rows.join(complete, ["version", "attempt"]).drop("attempt")
+
+
+def read_version(spark: SparkSession, path: str, schema: str, key: str, version: int | None = None) -> DataFrame:
+    """The table as of ``version``, or as of the last complete one."""
+    rows = read_versions(spark, path, schema, version)
     latest = rows.groupBy(key).agg(F.max("version").alias("version"))
-    return rows.join(latest, [key, "version"]).drop("version", "attempt")
+    return rows.join(latest, [key, "version"]).drop("version")
