@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimlens.operators.profiling import row_codes
 from claimlens.plans.common import CLAIMS, COST
 from claimlens.session import run_folder
 from claimlens.sources.schemas import PRESCRIPTION
@@ -26,13 +27,8 @@ _COUNTED = "npi long, drug_name string, claims long, cost decimal(18,2), code_a
 
 def _coded(rows: DataFrame) -> DataFrame:
     """The different rows with what is summed of them and two independent hashes of all columns."""
-    # Hashes pass over NULL, so where the NULLs are is hashed as well.
-    values = [*rows.columns, *(F.col(c).isNull() for c in rows.columns)]
-    return rows.select(
-        *("npi", "drug_name", F.col(CLAIMS).alias("claims"), F.col(COST).alias("cost")),
-        F.xxhash64(*values).alias("code_a"),
-        F.xxhash64(F.lit("b"), *values).alias("code_b"),
-    ).distinct()
+    summed = ("npi", "drug_name", F.col(CLAIMS).alias("claims"), F.col(COST).alias("cost"))
+    return rows.select(*summed, *row_codes(rows.columns)).distinct()
 
 
 def _summed(parts: DataFrame) -> DataFrame:

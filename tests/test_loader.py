@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from claimlens import REPORTS
+from claimlens.operators.profiling import table_profile
 from claimlens.sources.loader import LOAD_AND_VALIDATE_TABLES_SQL, load_and_validate_tables
 from claimlens.sources.schemas import TABLE_NAMES
 from claimlens.sources.tables import SchemaMismatch, Tables
@@ -87,3 +88,11 @@ def test_one_bad_part_file_stops_the_load(spark, data_root, fault):
     with pytest.raises(SchemaMismatch, match="population"):
         load_and_validate_tables(spark, f"{folder}/mixed", out, f"claims_load_part_{fault}")
     assert not spark.catalog.tableExists(f"claims_load_part_{fault}.prescription")
+
+
+def test_repeated_rows_are_counted_without_shuffling_them(spark):
+    rows = [(None, 1, "x"), (1, None, "x"), (1, None, "x"), (None, None, None), (1, 1, None)]
+    profile = table_profile(spark.createDataFrame(rows, "a long, b long, text string"), "rows", ["a"])
+    assert [tuple(r) for r in profile.collect()] == [("rows", 5, 2, 1)]
+    shuffled = [x for x in profile._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in x]
+    assert shuffled and not any("text#" in x for x in shuffled)
