@@ -20,6 +20,24 @@ def test_curated_claims_match_reference_sql(spark, data_root, folder):
     assert spark.table(f"{name}_quarantine").count() == distinct - good.count()
 
 
+def test_only_repeated_claims_are_compared(spark):
+    """Claims are shuffled once, by provider; what follows is for those with several rows per provider and drug."""
+    from conftest import make_tables
+
+    t = make_tables(spark, prescription=[{"npi": 1, "drug_name": "A", "total_claim_count": 5}] * 2)
+    found = judged_claims(t)
+    assert [r["reasons"] for r in found.collect()] == [["unknown_provider", "unknown_drug"]]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    single = plan[: plan.index("Aggregate [npi")]
+    assert "NOT " in single and "Union" in single
+
+
+def test_no_trusted_claims(spark):
+    from conftest import make_tables
+
+    assert curated_claims(spark, make_tables(spark)).count() == 0
+
+
 def test_every_reason_is_listed(spark):
     from conftest import make_tables
 
