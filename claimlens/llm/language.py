@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.sources.intermediate import written
+
 UNDETERMINED = "und"
 _FOLD = bytearray(range(256)).lower()
 for _byte in b"123456789":
@@ -208,8 +210,8 @@ class UsualLengths:
         return (bits / size - level) / np.sqrt(self.spread[best] ** 2 + level**2 / size)
 
 
-def fit_usual_lengths(labelled: DataFrame, model: LanguageModel, documents_per_language: int = 1000) -> UsualLengths:
-    """Learn from labelled documents that the model has not learned from.
+def fit_usual_lengths(labelled: DataFrame, model: LanguageModel) -> UsualLengths:
+    """Learn from all labelled documents given, which should be others than the model has learned from.
 
     A text fits up to one and a half times the excess that 95 % of its language's
     documents stay below, and up to six spreads in any case, so a few wrongly labelled
@@ -217,8 +219,7 @@ def fit_usual_lengths(labelled: DataFrame, model: LanguageModel, documents_per_l
     don't rule out upper case or odd punctuation. Languages with too few documents take the values of all
     together; if those are too few as well, every text fits.
     """
-    labelled = labelled.where("text <> '' AND lang IS NOT NULL").select("lang", "text")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.where("text <> '' AND lang IS NOT NULL").select("text")
     shared = labelled.sparkSession.sparkContext.broadcast(vars(model))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,19 +231,28 @@ def fit_usual_lengths(labelled: DataFrame, model: LanguageModel, documents_per_l
             columns = [pa.array([row[i] for row in found], kind) for i, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays(columns, ["best", "bits", "size"])
 
-    sample = _sampled(labelled, sizes, documents_per_language, "text").select("text")
-    found = sample.mapInArrow(measure, "best long, bits double, size long").toPandas()
-    best, bits, size = (found[name].to_numpy() for name in ("best", "bits", "size"))
+    measured = written(labelled.mapInArrow(measure, "best long, bits double, size long"), "code-lengths")
+
+    def quantile(value: Column, share: float) -> Column:
+        # Exact to a ten-thousandth, so that a task counts few different values however many texts there are.
+        return F.percentile(F.round(value, 4), share)
+
+    rate, level, spread = F.col("bits") / F.col("size"), F.col("level"), F.col("spread")
+    # -1 stands for all languages together.
+    texts = measured.withColumn("language", F.explode(F.array("best", F.lit(-1).cast("long"))))
+    levels = texts.groupBy("language").agg(F.count("*").alias("texts"), quantile(rate, 0.5).alias("level"))
+    apart = texts.join(F.broadcast(levels), "language").groupBy("language", "texts", "level")
+    spreads = apart.agg(F.greatest(1.5 * quantile(F.abs(rate - level), 0.5), level / 10).alias("spread"))
+    excess = (rate - level) / F.sqrt(spread * spread + level * level / F.col("size"))
+    within = texts.join(F.broadcast(spreads), "language").groupBy("language", "texts", "level", "spread")
+    usual_of = {r["language"]: r for r in within.agg(quantile(excess, 0.95).alias("most")).where(F.col("texts") >= _LEAST_DOCUMENTS).collect()}
+
     count = len(model.languages)
     usual = UsualLengths(np.zeros(count), np.zeros(count), np.full(count, np.inf))
     for k in range(count):
-        own = best == k if (best == k).sum() >= _LEAST_DOCUMENTS else np.ones(len(best), bool)
-        if own.sum() < _LEAST_DOCUMENTS:
-            continue
-        rate = bits[own] / size[own]
-        usual.level[k] = np.median(rate)
-        usual.spread[k] = max(1.5 * np.median(np.abs(rate - usual.level[k])), usual.level[k] / 10)
-        usual.most[k] = max(6.0, 1.5 * np.quantile(usual.excess(k, bits[own], size[own]), 0.95))
+        if found := usual_of.get(k, usual_of.get(-1)):
+            usual.level[k], usual.spread[k] = found["level"], found["spread"]
+            usual.most[k] = max(6.0, 1.5 * found["most"])
     return usual
 
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
+
 from claimlens.llm.decontamination import remove_passages
-from claimlens.llm.language import fit_language_model, identify_languages
+from claimlens.llm.language import fit_language_model, fit_usual_lengths, identify_languages
 from claimlens.llm.near_duplicates import without_near_duplicates
 
 
@@ -31,3 +35,14 @@ def test_deduplication_keeps_columns_of_any_name(spark):
     left = without_near_duplicates(docs)
     assert left.columns == docs.columns
     assert sorted(map(tuple, left.collect())) == [rows[0], rows[2]]
+
+
+def test_usual_lengths_come_from_all_documents(spark):
+    """Made-up words; the median over all 3,000 texts, not over some of them."""
+    rng = random.Random(5)
+    rows = [(i, "xx", " ".join("".join(rng.choices("aeioutnsr", k=5)) for _ in range(rng.randint(3, 30)))) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = fit_language_model(docs.where("doc_id < 200"))
+    found = [model.nearest(text) for _, _, text in rows]
+    usual = fit_usual_lengths(docs, model)
+    assert abs(usual.level[0] - np.median([bits / size for _, bits, size in found])) <= 1e-4
