@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from claimlens.operators.distances import steps_to_nearest
+from claimlens.plans import coprescribing
 from claimlens.plans.coprescribing import drug_sets
 from claimlens.plans.counties import steps_to_overdose_county
 from conftest import make_tables
@@ -65,3 +66,14 @@ def test_drug_sets_equal_counting_all_sets(spark):
     assert 5 in [n for _, n in expected] and len(expected) > 20
     found = drug_sets(spark, make_tables(spark, prescription=rows + rows[:30]), min_share=0.1)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_frequent_sets_are_sought_among_numbers_of_frequent_drugs(spark, monkeypatch):
+    """Baskets stay in memory, so they hold no names and nothing that can't be in a set."""
+    kept = []
+    monkeypatch.setattr(coprescribing, "written", lambda frame, job: kept.append(frame) or frame)
+    rows = [{"npi": n, "drug_name": d, "total_claim_count": 11} for n in range(20) for d in ("A", "B", "C", f"only {n}")]
+    rows += [{"npi": 20, "drug_name": "A", "total_claim_count": 11}]
+    found = drug_sets(spark, make_tables(spark, prescription=rows), min_share=0.1)
+    assert [tuple(r) for r in found.collect()] == [(["A", "B", "C"], 20)]
+    assert sorted(sorted(r["drugs"]) for r in kept[0].collect()) == [[0, 1, 2]] * 20
