@@ -32,6 +32,7 @@ _DIGIT = 24
 _LOW = (1 << 2 * _DIGIT) - 1
 #: Weight of a block's k-th different id, summed over those before it.
 _EARLIER = np.concatenate([[0], np.cumsum(65536 // (np.arange(BLOCK) + 16))]).astype(np.uint64)
+_WEIGHT = np.diff(_EARLIER)
 #: Four counts of 16 bits each, all 1; multiplying by it gives running sums.
 _ONES = 0x0001_0001_0001_0001
 #: What a choice adds to the counts.
@@ -201,9 +202,15 @@ def _encode_together(ids: np.ndarray) -> list[Block]:
     rest = len(ids) - (lanes - 1) * BLOCK
     grid = np.zeros((lanes, steps), np.uint32)
     grid.ravel()[: len(ids)] = ids
-    new, place = _first_places(grid.astype(np.uint16) if ids.max() < 1 << 16 else grid)
-    columns, new, place = np.ascontiguousarray(grid.T), np.ascontiguousarray(new.T), np.ascontiguousarray(place.T)
+    columns = np.ascontiguousarray(grid.T)
+    new, place = np.empty((steps, lanes), bool), np.empty((steps, lanes), np.uint16)
+    narrow = grid.astype(np.uint16) if ids.max() < 1 << 16 else grid
+    # Sorting needs many times the memory of the ids, so only some blocks are sorted at a time.
+    for at in range(0, lanes, 64):
+        some = _first_places(narrow[at : at + 64])
+        new[:, at : at + 64], place[:, at : at + 64] = some[0].T, some[1].T
     limits = grid.max(axis=1).astype(np.uint64) + 1
+    del grid, narrow
     model, coder = _Model(lanes), _Encoder(lanes, steps)
     for step in range(steps):
         active = lanes if step < rest else lanes - 1
@@ -222,10 +229,11 @@ def _encode_together(ids: np.ndarray) -> list[Block]:
         total[choice == _NEW] = limits[:active][choice == _NEW]
         older = np.flatnonzero(choice == _OLDER)
         rank = place[step, older]
-        start[older], size[older] = _EARLIER[rank], _EARLIER[rank + 1] - _EARLIER[rank]
+        start[older], size[older] = _EARLIER[rank], _WEIGHT[rank]
         total[older] = _EARLIER[model.count[older]]
         coder.put(start, size, total)
         model.learn(now, choice)
+    del model, columns, new, place
     codes = coder.codes()
     parts = np.split(ids, range(BLOCK, len(ids), BLOCK))
     return [
@@ -267,7 +275,7 @@ def _decode_together(blocks: list[Block]) -> list[np.ndarray]:
         now = np.where(choice == 0, second, first)
         now[new] = start[new]
         now[older] = model.ids[older * BLOCK + rank]
-        start[older], size[older] = _EARLIER[rank], _EARLIER[rank + 1] - _EARLIER[rank]
+        start[older], size[older] = _EARLIER[rank], _WEIGHT[rank]
         coder.take(start, size)
         model.learn(now, choice)
         columns[step, :active] = now

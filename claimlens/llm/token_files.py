@@ -17,9 +17,8 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 from zlib import crc32
 
 import numpy as np
@@ -42,8 +41,28 @@ SCHEMA = (
     "part int, first long, doc_ids array<long>, sizes array<long>, "
     "blocks array<struct<size: int, limit: int, checksum: long, code: binary>>"
 )
-#: Before a single space that stands between two other characters.
-_WORD_ENDS = re.compile(r"(?<=\S)(?= \S)")
+#: First bytes of the characters beyond ASCII that may be white space.
+_MAYBE_WHITE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+
+
+def _words(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+    """The words of some texts in a row, each with the single space before it, and how many each text has.
+
+    Words are cut only where plain characters stand on both sides of the space.
+    """
+    parts = [text.encode() for text in texts]
+    text_ends = np.cumsum([0, *map(len, parts)])
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    begins = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[3:-1] == 32) + 3
+    before, after = data[spaces - 1], data[spaces + 1]
+    plain = (before > 32) & (after > 32) & ~_MAYBE_WHITE[after]
+    plain &= (data[spaces - 2] != 0xC2) & ~_MAYBE_WHITE[data[spaces - 3] * (before > 127)]
+    begins[spaces[plain]] = True
+    begins[text_ends] = True
+    places = np.flatnonzero(begins)
+    buffers = [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.string(), len(places) - 1, buffers), np.diff(np.searchsorted(places, text_ends))
 
 
 class WordwiseTokenizer:
@@ -68,7 +87,7 @@ class WordwiseTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
+        self._known = pa.array([], pa.string())
         #: The ids of all known words in a row, and where each word's begin; the last place is the end.
         self._ids = np.empty(0, np.uint32)
         self._starts = np.zeros(1, np.int64)
@@ -76,21 +95,23 @@ class WordwiseTokenizer:
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         if not self.wordwise:
             return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        if len(self._numbers) > KNOWN_WORDS:
+        if len(self._known) > KNOWN_WORDS:
             self._forget()
-        words = [_WORD_ENDS.split(text) for text in texts]
-        new = list({word for text in words for word in text}.difference(self._numbers))
-        found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-        self._numbers.update(zip(new, range(len(self._numbers), len(self._numbers) + len(new)), strict=True))
-        self._ids = np.concatenate([self._ids, np.array([i for ids in found for i in ids], np.uint32)])
-        self._starts = np.append(self._starts, self._starts[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64))
-
-        known = self._numbers
-        numbers = np.array([known[word] for text in words for word in text], np.int64)
+        words, counts = _words(texts)
+        # Known words come first, so they keep their numbers and new ones get the next.
+        numbered = pa.concat_arrays([self._known, words]).dictionary_encode()
+        numbers = numbered.indices.to_numpy()[len(self._known) :]
+        new = numbered.dictionary[len(self._known) :].to_pylist()
+        self._known = numbered.dictionary
+        for at in range(0, len(new), 10_000):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(new[at : at + 10_000], add_special_tokens=False)]
+            self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(found), np.uint32))
+            self._starts = np.append(self._starts, self._starts[-1] + np.cumsum([*map(len, found)], dtype=np.int64))
+
         begins, sizes = self._starts[numbers], self._starts[numbers + 1] - self._starts[numbers]
-        ends = np.cumsum(sizes)
-        ids = self._ids[np.arange(sizes.sum()) + np.repeat(begins - ends + sizes, sizes)]
-        return np.split(ids, ends[np.cumsum([len(text) for text in words])[:-1] - 1])
+        ends = np.append(0, np.cumsum(sizes))
+        ids = self._ids[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], sizes)]
+        return np.split(ids, ends[np.cumsum(counts)[:-1]])
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str) -> None:

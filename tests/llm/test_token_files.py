@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from zlib import crc32
 
 import numpy as np
@@ -95,3 +96,13 @@ def test_empty_table(spark, tokenizer_file):
     folder = run_folder(spark, "test-tokens")
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), tokenizer_file, 2, folder)
     assert read_token_files(spark, folder).count() == 0
+
+
+def test_coding_takes_little_memory():
+    ids = np.random.default_rng(3).integers(0, 50_000, BLOCK * 512, np.uint32)
+    tracemalloc.start()
+    try:
+        encode(ids)
+        assert tracemalloc.get_traced_memory()[1] < 40 * len(ids)
+    finally:
+        tracemalloc.stop()
