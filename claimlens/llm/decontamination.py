@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.llm.batches import small
+
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 #: Characters of benchmark text in one automaton; larger benchmarks get several, which every task holds.
@@ -240,7 +242,7 @@ def remove_passages(
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automata = [PassageAutomaton(part, window) for part in shared.value]
-        for batch in batches:
+        for batch in small(batches):
             found = [inspected(text, automata) for text in batch.column(place).to_pylist()]
             texts = pa.array([x.clean_text for x in found], pa.string())
             kept = pa.array([x.n_hit <= coverage * x.n_words for x in found], pa.bool_())

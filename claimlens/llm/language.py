@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.llm.batches import small
 from claimlens.sources.intermediate import written
 
 UNDETERMINED = "und"
@@ -224,7 +225,7 @@ def fit_usual_lengths(labelled: DataFrame, model: LanguageModel) -> UsualLengths
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = LanguageModel(**shared.value)
-        for batch in batches:
+        for batch in small(batches):
             texts = [text for text in batch.column(0).to_pylist() if has_letter(text) and learned.languages]
             found = [learned.nearest(text) for text in texts]
             kinds = (pa.int64(), pa.float64(), pa.int64())
@@ -275,7 +276,7 @@ def with_known_language(docs: DataFrame, model: LanguageModel, usual: UsualLengt
             best, bits, size = learned.nearest(text)
             return bool(np.isinf(lengths.most[best]) or lengths.excess(best, bits, size) <= lengths.most[best])
 
-        for batch in batches:
+        for batch in small(batches):
             yield batch.filter(pa.array([fits(text) for text in batch.column(place).to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

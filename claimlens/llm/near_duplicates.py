@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.llm.batches import small
 from claimlens.llm.components import connected_components
 from claimlens.llm.shingles import shingle_sets
 from claimlens.llm.storage import saved
@@ -46,7 +47,7 @@ def _signed(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.empty(0, np.uint64)
-        for batch in batches:
+        for batch in small(batches):
             sizes, keys, banded = [], [], []
             for found in shingle_sets(batch.column(1).to_pylist(), width):
                 sizes.append(len(found))
@@ -64,7 +65,7 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     """(doc_id, shingles): the full sets of some documents."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             sets = list(shingle_sets(batch.column(1).to_pylist(), width))
             yield pa.RecordBatch.from_arrays([batch.column(0), _lists(sets)], ["doc_id", "shingles"])
 
