@@ -1,12 +1,12 @@
 """An adaptive range coder for token ids that works on many blocks at once.
 
-Every block starts with an empty model and can be decoded alone. For each id, two
-contexts (the id before it, and the two ids before it) each predict the id that last
-followed them. The coder first says which prediction came true, if any: that choice
-is coded with counts mixed from three orders (how often each choice held at all, at
-this confidence of the order-1 prediction, and at this confidence of the order-2
-prediction). An id that neither predicted is coded by order 0: as one of the block's
-ids so far, earlier ones likelier, or as a new one.
+Every block starts with an empty model and can be decoded alone. Its code begins with
+its different ids, in the order in which they first occur; after that an id is its
+place in that list. Two contexts (the id before it, and the two ids before it) each
+predict the id that last followed them. The longer context that knows an id says
+which one comes next, and the chance that it is right adapts to how often that was so.
+An id that wasn't predicted is coded as one of the block's ids so far, earlier ones
+likelier, or as the next new one.
 
 All blocks of a call take the same step together, as one numpy operation each. Only
 integers are used, so every machine decodes what another one has encoded.
@@ -22,22 +22,18 @@ import numpy as np
 #: Ids in a block.
 BLOCK = 2048
 #: Blocks that are coded together; bounds the memory for their models.
-LANES = 1024
+LANES = 2048
 #: Ids must be below this.
 MAX_IDS = 1 << 22
 
-_SLOTS = 2048
-_ID = (1 << 24) - 1
-_DIGIT = 24
-_LOW = (1 << 2 * _DIGIT) - 1
+_DIGIT = np.uint64(32)
+#: A follower is its place and, above these bits, how often in a row it came (7 at most).
+_PLACE = np.uint16(BLOCK - 1)
+_ONCE = np.uint16(BLOCK)
 #: Weight of a block's k-th different id, summed over those before it.
-_EARLIER = np.concatenate([[0], np.cumsum(65536 // (np.arange(BLOCK) + 16))]).astype(np.uint64)
-_WEIGHT = np.diff(_EARLIER)
-#: Four counts of 16 bits each, all 1; multiplying by it gives running sums.
-_ONES = 0x0001_0001_0001_0001
-#: What a choice adds to the counts.
-_SEEN = np.array([2, 2 << 16, 2 << 32, 2 << 48], np.uint64)
-_OLDER, _NEW = 2, 3
+_EARLIER = np.concatenate([[0], np.cumsum(16384 // (np.arange(BLOCK) + 8))]).astype(np.uint64)
+#: The id that each unit of these weights belongs to.
+_OWNER = np.repeat(np.arange(BLOCK, dtype=np.uint16), np.diff(_EARLIER).astype(np.int64))
 
 
 @dataclass
@@ -58,41 +54,34 @@ class _Model:
     """What each of some blocks has taught its own model so far."""
 
     def __init__(self, lanes: int) -> None:
-        self.lane = np.arange(lanes)
-        self.before, self.last = np.zeros((2, lanes), np.uint64)
-        self.followers = [np.zeros(lanes * _SLOTS, np.uint32) for _ in range(2)]
-        self.choices = [np.full(lanes * 8, _ONES, np.uint64) for _ in range(3)]
-        self.ids = np.zeros(lanes * BLOCK, np.uint32)
-        self.count = np.zeros(lanes, np.int64)
-
-    def predict(self, active: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The predictions of orders 2 and 1, and the counts of the four choices."""
-        self.lane = self.lane[:active]
-        last, before = self.last[:active], self.before[:active]
-        keys = (last * 0x9E3779B1 + before * 0x85EBCA77, last * 0x9E3779B1)
-        self._places = [self.lane * _SLOTS + ((key >> 15) & (_SLOTS - 1)).view(np.int64) for key in keys]
-        self._known = [table.take(place) for table, place in zip(self.followers, self._places, strict=True)]
-        sure = [(known >> _DIGIT).astype(np.int64) for known in self._known]
-        self._counted = [self.lane * 8, self.lane * 8 + sure[0], self.lane * 8 + sure[1]]
-        self._counts = [table.take(place) for table, place in zip(self.choices, self._counted, strict=True)]
-        self._predicted = [known & _ID for known in self._known]
-        return *self._predicted, self._counts[0] + self._counts[1] + self._counts[2]
-
-    def learn(self, ids: np.ndarray, choice: np.ndarray) -> None:
-        """Take in the ids that came, and which choice each one was."""
-        seen = _SEEN.take(choice)
-        for table, place, counts in zip(self.choices, self._counted, self._counts, strict=True):
-            table[place] = counts + seen
-        for table, place, known, predicted in zip(self.followers, self._places, self._known, self._predicted, strict=True):
-            table[place] = ids
-            right = np.flatnonzero(predicted == ids)
-            table[place[right]] = np.minimum(known[right] + (1 << _DIGIT), ids[right] | 7 << _DIGIT)
-        new = np.flatnonzero(choice == _NEW)
-        self.ids[new * BLOCK + self.count[new]] = ids[new]
-        self.count[new] += 1
-        active = len(ids)
-        self.before[:active] = self.last[:active]
-        self.last[:active] = ids
+        #: For two ids before and for one: what followed them last.
+        self.followers = np.zeros(2 * lanes * BLOCK, np.uint16)
+        self.tables = np.arange(2 * lanes).reshape(2, lanes) * BLOCK
+        self.contexts = np.zeros((2, lanes), np.int64)
+        #: Of 65536, how often a prediction is right, by context and by how often in a row it was.
+        self.chances = np.full(lanes * 16, 1 << 14, np.uint16)
+        self.lane = np.arange(lanes) * 16
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray]:
+        """The place that is likely next, and the chance of it in 256 parts."""
+        self._at = self.tables + self.contexts
+        self._known = self.followers.take(self._at)
+        second, first = self._known
+        longer = second > 0
+        best = np.where(longer, second, first)
+        self._case = self.lane + ((best >> 11) + longer * np.uint16(8))
+        self._chance = self.chances.take(self._case)
+        return best & _PLACE, (self._chance >> 8).astype(np.uint64)
+
+    def learn(self, places: np.ndarray, right: np.ndarray) -> None:
+        """Take in the places that came, and whether they were predicted."""
+        chance = self._chance
+        less = np.maximum(chance - (chance >> 4), 256)
+        self.chances[self._case] = np.where(right, chance + (~chance >> 4), less)
+        again = (self._known & _PLACE) == places
+        self.followers[self._at] = places + _ONCE + np.minimum(self._known - places, 6 * _ONCE) * again
+        self.contexts[0] = (self.contexts[1] * 1265 + places) & (BLOCK - 1)
+        self.contexts[1] = places
 
 
 def _first_places(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,75 +99,56 @@ def _first_places(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Encoder:
-    def __init__(self, lanes: int, steps: int) -> None:
+    def __init__(self, lanes: int, width: int) -> None:
         self.low = np.zeros(lanes, np.uint64)
-        self.range = np.full(lanes, 1 << 2 * _DIGIT, np.uint64)
-        self.width = 2 * steps + 2
+        self.range = np.full(lanes, (1 << 64) - 1, np.uint64)
+        self.width = width + 2
         self.digits = np.zeros(lanes * self.width, np.uint32)
-        self.at = np.arange(lanes) * self.width
-
-    def put(self, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
-        """Narrow each range to the part [start, start + size) of total."""
-        active = len(start)
-        unit = self.range[:active] // total
-        low = self.low[:active] + unit * start
-        width = unit * size
-        self._carry(np.flatnonzero(low > _LOW))
-        low &= _LOW
-        at = self.at[:active]
-        self.digits[at] = low >> _DIGIT
-        short = width < 1 << _DIGIT
-        shift = short * np.uint64(_DIGIT)
-        self.low[:active] = low << shift & _LOW
-        self.range[:active] = width << shift
-        at += short
+        self.at = np.arange(lanes) * self.width + 1
+
+    def put(self, start: np.ndarray, size: np.ndarray) -> None:
+        """Narrow each range to the part of this size that starts there."""
+        low = self.low + start
+        self._carry(np.flatnonzero(low < start))
+        self.digits[self.at] = low >> _DIGIT
+        short = size >> _DIGIT == 0
+        shift = short * _DIGIT
+        self.low = low << shift
+        self.range = size << shift
+        self.at += short
 
     def _carry(self, lanes: np.ndarray) -> None:
-        self.digits[self.at[lanes] - 1] += 1
+        at = self.at[lanes] - 1
+        while len(at):
+            self.digits[at] += 1
+            at = at[self.digits[at] == 0] - 1
 
     def codes(self) -> list[bytes]:
         """The digits of all lanes, the shortest that lie in their ranges."""
-        last = self.low + (1 << _DIGIT) - 1
-        self._carry(np.flatnonzero(last > _LOW))
-        self.digits[self.at] = (last & _LOW) >> _DIGIT
-        digits = self.digits.reshape(-1, self.width)
-        while (over := digits >> _DIGIT).any():
-            digits &= _ID
-            digits[:, :-1] += over[:, 1:]
-        sizes = self.at - np.arange(len(digits)) * self.width + 1
-        return [
-            row[:size].astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
-            for row, size in zip(digits, sizes.tolist(), strict=True)
-        ]
+        last = self.low + np.uint64((1 << 32) - 1)
+        self._carry(np.flatnonzero(last < self.low))
+        self.digits[self.at] = last >> _DIGIT
+        ends = self.at - np.arange(len(self.at)) * self.width + 1
+        rows = self.digits.reshape(-1, self.width)
+        return [row[1:end].astype("<u4").tobytes() for row, end in zip(rows, ends.tolist(), strict=True)]
 
 
 class _Decoder:
     def __init__(self, codes: list[bytes]) -> None:
-        width = max(map(len, codes)) // 3 + 4
-        digits = np.zeros((len(codes), width, 4), np.uint8)
-        for row, code in zip(digits, codes, strict=True):
-            row[: len(code) // 3, :3] = np.frombuffer(code, np.uint8).reshape(-1, 3)
-        self.digits = digits.reshape(len(codes), -1).view("<u4").ravel()
+        width = max(map(len, codes)) // 4 + 3
+        self.digits = np.frombuffer(b"".join(code.ljust(4 * width, b"\0") for code in codes), "<u4")
         self.at = np.arange(len(codes)) * width + 2
         self.value = self.digits[self.at - 2].astype(np.uint64) << _DIGIT | self.digits[self.at - 1]
-        self.range = np.full(len(codes), 1 << 2 * _DIGIT, np.uint64)
-
-    def part(self, total: np.ndarray) -> np.ndarray:
-        """Where in total each code points to."""
-        self.unit = self.range[: len(total)] // total
-        return np.minimum(self.value[: len(total)] // self.unit, total - 1)
+        self.range = np.full(len(codes), (1 << 64) - 1, np.uint64)
 
     def take(self, start: np.ndarray, size: np.ndarray) -> None:
-        active = len(start)
-        value = self.value[:active] - self.unit * start
-        width = self.unit * size
-        at = self.at[:active]
-        short = width < 1 << _DIGIT
-        shift = short * np.uint64(_DIGIT)
+        """Narrow each range as the encoder did."""
+        short = size >> _DIGIT == 0
+        shift = short * _DIGIT
         # A damaged code may ask for digits beyond the last; its checksum then fails.
-        self.value[:active] = value << shift | self.digits.take(at, mode="clip") * short
-        self.range[:active] = width << shift
-        at += short
+        self.value = (self.value - start) << shift | self.digits.take(self.at, mode="clip") * short
+        self.range = size << shift
+        self.at += short
 
 
 def _check(ids: np.ndarray) -> int:
@@ -197,48 +167,46 @@ def encode(ids: np.ndarray) -> list[Block]:
 
 
 def _encode_together(ids: np.ndarray) -> list[Block]:
-    lanes = -(-len(ids) // BLOCK)
-    steps = min(len(ids), BLOCK)
-    rest = len(ids) - (lanes - 1) * BLOCK
-    grid = np.zeros((lanes, steps), np.uint32)
+    lanes, steps = -(-len(ids) // BLOCK), min(len(ids), BLOCK)
+    # The last block is filled up with its last id, which is easy to predict; decoding stops before that.
+    grid = np.full((lanes, steps), ids[-1])
     grid.ravel()[: len(ids)] = ids
-    columns = np.ascontiguousarray(grid.T)
-    new, place = np.empty((steps, lanes), bool), np.empty((steps, lanes), np.uint16)
+    limits = grid.max(axis=1).astype(np.uint64) + 1
+    places = np.empty((steps, lanes), np.uint16)
+    different = np.zeros((steps, lanes), np.uint32)
     narrow = grid.astype(np.uint16) if ids.max() < 1 << 16 else grid
     # Sorting needs many times the memory of the ids, so only some blocks are sorted at a time.
     for at in range(0, lanes, 64):
-        some = _first_places(narrow[at : at + 64])
-        new[:, at : at + 64], place[:, at : at + 64] = some[0].T, some[1].T
-    limits = grid.max(axis=1).astype(np.uint64) + 1
+        new, place = _first_places(narrow[at : at + 64])
+        places[:, at : at + 64] = place.T
+        row, column = np.nonzero(new)
+        different[place[row, column], at + row] = grid[at + row, column]
     del grid, narrow
-    model, coder = _Model(lanes), _Encoder(lanes, steps)
-    for step in range(steps):
-        active = lanes if step < rest else lanes - 1
-        now = columns[step, :active]
-        second, first, counts = model.predict(active)
-        choice = np.where(new[step, :active], _NEW, _OLDER)
-        choice[(now == first) & ~new[step, :active]] = 1
-        choice[(now == second) & ~new[step, :active]] = 0
-        sums = counts * _ONES
-        shift = choice.astype(np.uint64) * 16
-        size = counts >> shift & 0xFFFF
-        coder.put((sums >> shift & 0xFFFF) - size, size, sums >> 48)
-        # The second step codes the id itself; where a prediction came true, it takes the whole range.
-        start, size, total = now.astype(np.uint64), np.ones(active, np.uint64), np.ones(active, np.uint64)
-        start[choice < _OLDER] = 0
-        total[choice == _NEW] = limits[:active][choice == _NEW]
-        older = np.flatnonzero(choice == _OLDER)
-        rank = place[step, older]
-        start[older], size[older] = _EARLIER[rank], _WEIGHT[rank]
-        total[older] = _EARLIER[model.count[older]]
-        coder.put(start, size, total)
-        model.learn(now, choice)
-    del model, columns, new, place
-    codes = coder.codes()
+    counts = places.max(axis=0).astype(np.uint64) + 1
+    coder = _Encoder(lanes, steps + int(counts.max()) + 1)
+    unit = coder.range // BLOCK
+    coder.put(unit * (counts - 1), unit)
+    for step in range(int(counts.max())):
+        unit = np.where(step < counts, coder.range // limits, coder.range)
+        coder.put(unit * different[step], unit)
+    del different
+
+    model, total, known = _Model(lanes), _EARLIER[counts], np.zeros(lanes, np.uint16)
+    for now in places:
+        likely, chance = model.predict()
+        right = likely == now
+        part = (coder.range >> 8) * chance
+        unit = (coder.range - part) // total
+        start = _EARLIER.take(now)
+        size = np.where(now == known, total, _EARLIER[1:].take(now)) - start
+        coder.put(np.where(right, 0, part + unit * start), np.where(right, part, unit * size))
+        model.learn(now, right)
+        known = np.maximum(known, now + np.uint16(1))
+    del model, places
     parts = np.split(ids, range(BLOCK, len(ids), BLOCK))
     return [
         Block(len(part), limit, _check(part), code)
-        for part, limit, code in zip(parts, limits.tolist(), codes, strict=True)
+        for part, limit, code in zip(parts, limits.tolist(), coder.codes(), strict=True)
     ]
 
 
@@ -249,39 +217,40 @@ def decode(blocks: list[Block]) -> np.ndarray:
 
 
 def _decode_together(blocks: list[Block]) -> list[np.ndarray]:
-    longest = sorted(range(len(blocks)), key=lambda i: -blocks[i].size)
-    sizes = np.array([blocks[i].size for i in longest])
-    limits = np.array([blocks[i].limit for i in longest], np.uint64)
-    columns = np.zeros((int(sizes[0]), len(blocks)), np.uint32)
-    model, coder = _Model(len(blocks)), _Decoder([blocks[i].code for i in longest])
-    active = len(blocks)
-    for step in range(len(columns)):
-        while sizes[active - 1] <= step:
-            active -= 1
-        second, first, counts = model.predict(active)
-        sums = counts * _ONES
-        target = coder.part(sums >> 48)
-        choice = (target >= sums & 0xFFFF).astype(np.int64)
-        choice += target >= sums >> 16 & 0xFFFF
-        choice += target >= sums >> 32 & 0xFFFF
-        shift = choice.astype(np.uint64) * 16
-        size = counts >> shift & 0xFFFF
-        coder.take((sums >> shift & 0xFFFF) - size, size)
-        start, size, total = np.zeros(active, np.uint64), np.ones(active, np.uint64), np.ones(active, np.uint64)
-        new, older = np.flatnonzero(choice == _NEW), np.flatnonzero(choice == _OLDER)
-        total[new], total[older] = limits[new], _EARLIER[model.count[older]]
-        start[:] = coder.part(total)
-        rank = np.searchsorted(_EARLIER, start[older], "right") - 1
-        now = np.where(choice == 0, second, first)
-        now[new] = start[new]
-        now[older] = model.ids[older * BLOCK + rank]
-        start[older], size[older] = _EARLIER[rank], _WEIGHT[rank]
-        coder.take(start, size)
-        model.learn(now, choice)
-        columns[step, :active] = now
-    parts: list[np.ndarray] = [np.empty(0, np.uint32)] * len(blocks)
-    for lane, i in enumerate(longest):
-        parts[i] = columns[: blocks[i].size, lane].copy()
-        if _check(parts[i]) != blocks[i].checksum:
-            raise CorruptBlock(f"block {i} of {len(blocks)} doesn't have the checksum stored with it")
+    lanes = len(blocks)
+    limits = np.array([block.limit for block in blocks], np.uint64)
+    coder = _Decoder([block.code for block in blocks])
+    unit = coder.range // BLOCK
+    counts = np.minimum(coder.value // unit, BLOCK - 1) + 1
+    coder.take(unit * (counts - 1), unit)
+    different = np.zeros((int(counts.max()), lanes), np.uint32)
+    for step in range(len(different)):
+        unit = np.where(step < counts, coder.range // limits, coder.range)
+        found = np.minimum(coder.value // unit, limits - 1)
+        found *= step < counts
+        coder.take(unit * found, unit)
+        different[step] = found
+
+    places = np.empty((max(block.size for block in blocks), lanes), np.uint16)
+    model, total, known = _Model(lanes), _EARLIER[counts], np.zeros(lanes, np.uint16)
+    last = (counts - 1).astype(np.uint16)
+    for step in range(len(places)):
+        likely, chance = model.predict()
+        part = (coder.range >> 8) * chance
+        right = coder.value < part
+        unit = (coder.range - part) // total
+        owner = _OWNER.take(((coder.value - part) // unit).view(np.int64), mode="clip")
+        now = np.where(right, likely, np.minimum(np.minimum(owner, known), last))
+        start = _EARLIER.take(now)
+        size = np.where(now == known, total, _EARLIER[1:].take(now)) - start
+        coder.take(np.where(right, 0, part + unit * start), np.where(right, part, unit * size))
+        model.learn(now, right)
+        known = np.maximum(known, now + np.uint16(1))
+        places[step] = now
+    del model
+    parts = []
+    for lane, block in enumerate(blocks):
+        parts.append(different[:, lane].take(places[: block.size, lane], mode="clip"))
+        if _check(parts[-1]) != block.checksum:
+            raise CorruptBlock(f"block {lane} of {lanes} doesn't have the checksum stored with it")
     return parts

@@ -18,23 +18,26 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from itertools import chain, pairwise
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from claimlens.llm.token_coder import MAX_IDS, Block, decode, encode
 from claimlens.session import run_folder
 
 #: Ids in a row of a token file; a longer document makes a longer row.
-ROW_IDS = 1 << 21
-#: Different words that a task remembers the ids of.
-KNOWN_WORDS = 400_000
+ROW_IDS = 1 << 22
+#: Different words that a Python worker remembers the ids of.
+KNOWN_WORDS = 1_000_000
 
 _BLOCK = pa.struct([("size", pa.int32()), ("limit", pa.int32()), ("checksum", pa.int64()), ("code", pa.binary())])
 SCHEMA = (
@@ -66,7 +69,7 @@ def _words(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
 
 
 class WordwiseTokenizer:
-    """Gives the same ids as a tokenizer, but calls it once per different word.
+    """Gives the same ids as a tokenizer, but encodes every different word once.
 
     Byte-level tokenizers that split at words always split before a single space
     between two words, so the ids of a text are those of its words in a row. Others
@@ -76,14 +79,22 @@ class WordwiseTokenizer:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         parts = json.loads(definition)
-        splitter = parts.get("pre_tokenizer") or {}
+        splitter, model = parts.get("pre_tokenizer") or {}, parts["model"]
+        vocabulary = self.tokenizer.get_vocab()
         self.wordwise = (
             parts.get("normalizer") is None
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
             and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in parts.get("added_tokens", []))
+            and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+            and vocabulary.keys() >= set(ByteLevel.alphabet())
         )
+        #: How many bytes of text an id stands for: one for each character in the vocabulary.
+        self._bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self._bytes[list(vocabulary.values())] = [*map(len, vocabulary)]
+        for token in parts.get("added_tokens", []):
+            self._bytes[token["id"]] = len(token["content"].encode())
         self._forget()
 
     def _forget(self) -> None:
@@ -92,26 +103,55 @@ class WordwiseTokenizer:
         self._ids = np.empty(0, np.uint32)
         self._starts = np.zeros(1, np.int64)
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, given in the order of their numbers."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self._remember(np.fromiter(chain.from_iterable(found), np.uint32), np.array([*map(len, found)], np.int64))
+
+    def _learn_joined(self, words: pa.Array) -> None:
+        """The same for words that the tokenizer keeps apart in a text; a whole text takes it less time."""
+        for at in range(0, len(words), 10_000):
+            some = words[at : at + 10_000]
+            text = "".join(some.to_pylist())
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.cumsum(pc.binary_length(some).to_numpy(), dtype=np.int64)
+            self._remember(ids, np.diff(np.searchsorted(np.cumsum(self._bytes[ids]), ends, "right"), prepend=0))
+
+    def _remember(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self._ids = np.append(self._ids, ids)
+        self._starts = np.append(self._starts, self._starts[-1] + np.cumsum(sizes))
+
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         if not self.wordwise:
             return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
         if len(self._known) > KNOWN_WORDS:
             self._forget()
         words, counts = _words(texts)
+        ends = np.cumsum(counts)
+        # The first and last words of texts may begin or end with white space, and not stay apart from others.
+        edges = np.unique(np.concatenate([(ends - counts)[counts > 0], ends[counts > 0] - 1]))
         # Known words come first, so they keep their numbers and new ones get the next.
-        numbered = pa.concat_arrays([self._known, words]).dictionary_encode()
+        numbered = pa.concat_arrays([self._known, words.take(pa.array(edges)), words]).dictionary_encode()
         numbers = numbered.indices.to_numpy()[len(self._known) :]
-        new = numbered.dictionary[len(self._known) :].to_pylist()
+        new = numbered.dictionary[len(self._known) :]
+        at_edges = max(int(numbers[: len(edges)].max(initial=-1)) + 1 - len(self._known), 0)
+        self._learn(new[:at_edges].to_pylist())
+        self._learn_joined(new[at_edges:])
         self._known = numbered.dictionary
-        for at in range(0, len(new), 10_000):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new[at : at + 10_000], add_special_tokens=False)]
-            self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(found), np.uint32))
-            self._starts = np.append(self._starts, self._starts[-1] + np.cumsum([*map(len, found)], dtype=np.int64))
 
+        numbers = numbers[len(edges) :]
         begins, sizes = self._starts[numbers], self._starts[numbers + 1] - self._starts[numbers]
-        ends = np.append(0, np.cumsum(sizes))
-        ids = self._ids[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], sizes)]
-        return np.split(ids, ends[np.cumsum(counts)[:-1]])
+        places = np.append(0, np.cumsum(sizes))
+        ids = self._ids[np.arange(places[-1]) + np.repeat(begins - places[:-1], sizes)]
+        return np.split(ids, places[ends[:-1]])
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordwiseTokenizer:
+    """One for all tasks of a Python worker, so later tasks know the words of earlier ones."""
+    # Spark runs a task on every core; threads of the tokenizer would only hold more memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordwiseTokenizer(definition)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str) -> None:
@@ -137,14 +177,14 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
         return pa.RecordBatch.from_arrays(columns, ["part", "first", "doc_ids", "sizes", "blocks"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordwiseTokenizer(definition)
+        tokenizer = _tokenizer(definition)
         part, first = TaskContext.get().partitionId(), 0
         keys: list[int | None] = []
         ids: list[np.ndarray] = []
         size = 0
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                some = batch.slice(at, 500)
+            for at in range(0, len(batch), 2000):
+                some = batch.slice(at, 2000)
                 keys += some.column(0).to_pylist()
                 for found in tokenizer.encode([text or "" for text in some.column(1).to_pylist()]):
                     ids.append(np.append(found, np.uint32(end_id)))

@@ -71,6 +71,22 @@ def test_wordwise_ids_equal_those_of_whole_texts(tokenizer_file):
         assert [ids.tolist() for ids in wordwise.encode(texts)] == [e.ids for e in whole]
 
 
+def test_new_words_reach_the_tokenizer_as_one_text(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        wordwise = WordwiseTokenizer(file.read())
+    tokenizer, passed = wordwise.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            passed.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    wordwise.tokenizer = Counting()
+    text = " ".join(f"word{i}" for i in range(5000))
+    assert wordwise.encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(passed) <= 3
+
+
 @pytest.mark.parametrize("row_ids", [20_000, 1 << 21])
 def test_files_hold_whole_documents_in_order(spark, monkeypatch, tokenizer_file, row_ids):
     monkeypatch.setattr(token_files, "ROW_IDS", row_ids)
