@@ -11,10 +11,12 @@ from the written tables and written beside them.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from claimlens.session import run_folder
 from claimlens.sources.schemas import KEY_COLUMNS, SCHEMAS, TABLE_NAMES
 from claimlens.sources.tables import SchemaMismatch, conform
 
+#: Part files whose footers are read at once, each by a short job.
+_FOOTERS_AT_ONCE = 16
+
 
 def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one Parquet table as its declared schema.
@@ -40,12 +45,31 @@ def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(stored, name)
 
 
+def _stored_as_declared(table: DataFrame, name: str) -> bool:
+    """Whether the footer of every part file has all declared columns in just the declared types."""
+    declared = {(f.name, f.dataType) for f in SCHEMAS[name].fields}
+
+    def matches(file: str) -> bool:
+        try:
+            stored = table.sparkSession.read.parquet(unquote(file)).schema
+        except AnalysisException:  # a name with brackets, say, which Spark takes for a pattern
+            return False
+        return declared <= {(f.name, f.dataType) for f in stored.fields}
+
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        return all(pool.map(matches, table.inputFiles()))
+
+
 def check_part_files(table: DataFrame, name: str) -> None:
     """Raise SchemaMismatch if a part file lacks a declared column or stores it in an unreadable type.
 
-    A column that a file lacks reads as NULL. So one pass counts each file's values,
-    and only files where a column is empty that has values elsewhere are looked at singly.
+    Footers tell whether all files are stored as declared; then no row is read. If not,
+    other types may still be readable, and a column that a file lacks reads as NULL. So one
+    pass counts each file's values, and only files where a column is empty that has values
+    elsewhere are looked at singly.
     """
+    if _stored_as_declared(table, name):
+        return
     columns = [f.name for f in SCHEMAS[name].fields]
     counted = table.select(*columns, F.col("_metadata.file_path").alias("_file")).groupBy("_file").agg(
         *(F.count(c).alias(c) for c in columns)

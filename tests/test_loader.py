@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import tempfile
 
@@ -11,8 +12,9 @@ import pytest
 
 from claimlens import REPORTS
 from claimlens.operators.profiling import table_profile
+from claimlens.sources import loader
 from claimlens.sources.loader import LOAD_AND_VALIDATE_TABLES_SQL, load_and_validate_tables
-from claimlens.sources.schemas import TABLE_NAMES
+from claimlens.sources.schemas import SCHEMAS, TABLE_NAMES
 from claimlens.sources.tables import SchemaMismatch, Tables
 from compare import duck_connection, duck_rows, same_rows
 
@@ -90,6 +92,39 @@ def test_one_bad_part_file_stops_the_load(spark, data_root, fault):
     assert not spark.catalog.tableExists(f"claims_load_part_{fault}.prescription")
 
 
+def _parts(data_root: str, *changes) -> str:
+    """The counties' residents in a folder of part files, each changed by one of the functions."""
+    folder = tempfile.mkdtemp(prefix="some parts %-", dir="/tmp")
+    table = pq.read_table(f"{data_root}/sf0.001/population.parquet")
+    for i, change in enumerate(changes):
+        pq.write_table(change(table.slice(20 * i, 20)), f"{folder}/part {i}.parquet")
+    return folder
+
+
+def _rows_checked(spark, monkeypatch, folder: str) -> int:
+    """Rows of the counts that checking the part files has written."""
+    counts = tempfile.mkdtemp(prefix="counts-", dir="/tmp") + "/run"
+    monkeypatch.setattr(loader, "run_folder", lambda session, job: counts)
+    loader.check_part_files(spark.read.schema(SCHEMAS["population"]).parquet(folder), "population")
+    return spark.read.parquet(counts).count() if os.path.exists(counts) else 0
+
+
+def test_values_are_not_read_where_all_part_files_are_stored_as_declared(spark, data_root, monkeypatch):
+    with_more = lambda t: t.append_column("note", pa.array(["x"] * len(t)))
+    assert _rows_checked(spark, monkeypatch, _parts(data_root, lambda t: t, with_more, lambda t: t.slice(0, 0))) == 0
+
+
+def test_values_are_read_where_a_part_file_has_a_narrower_type(spark, data_root, monkeypatch):
+    narrower = lambda t: t.set_column(1, "population", t.column(1).cast(pa.int32()))
+    assert _rows_checked(spark, monkeypatch, _parts(data_root, lambda t: t, narrower)) == 2
+
+
+def test_part_files_may_have_names_that_look_like_patterns(spark, data_root, monkeypatch):
+    folder = _parts(data_root, lambda t: t, lambda t: t)
+    os.rename(f"{folder}/part 1.parquet", f"{folder}/part [1].parquet")
+    assert _rows_checked(spark, monkeypatch, folder) == 2
+
+
 def test_repeated_rows_are_counted_without_shuffling_them(spark):
     rows = [(None, 1, "x"), (1, None, "x"), (1, None, "x"), (None, None, None), (1, 1, None)]
     profile = table_profile(spark.createDataFrame(rows, "a long, b long, text string"), "rows", ["a"])
