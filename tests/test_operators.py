@@ -119,6 +119,17 @@ def test_profiling(spark):
     assert rows(dedupe_catalog(catalogue, "name", ["g"], ["f"])) == expect([("x", "A", "Y"), ("y", None, None)])
 
 
+def test_repeats_of_keys_and_rows_are_counted_by_hashes(spark):
+    """NULL is a value in keys and rows, and 0.0 equals -0.0."""
+    data = [(1, "x", 0.0), (1, "x", -0.0), (1, "x", None), (1, None, 1.0), (None, "x", 1.0), (None, "x", 1.0), (None, None, None)]
+    found = row_repeats(spark.createDataFrame(data, "k long, text string, cost double"), ["k", "text"])
+    assert [tuple(r) for r in found.collect()] == [(7, 4, 5, 1)]
+    shuffled = [x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in x]
+    assert shuffled and not any(f"{column}#" in x for x in shuffled for column in ("k", "text", "cost"))
+    empty = row_repeats(spark.createDataFrame([], "k long, text string"), ["k"])
+    assert [tuple(r) for r in empty.collect()] == [(0, 0, 0, 0)]
+
+
 def test_frequent_values_are_exact_above_the_share(spark):
     values = ["a"] * 50 + ["b"] * 30 + ["c"] * 15 + list("defgh")
     df = spark.createDataFrame([(v,) for v in values], "k string")
